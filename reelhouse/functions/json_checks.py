@@ -38,7 +38,7 @@ def trim_json_space(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null text, '' and text made only of white space."""
-    return text.isNull() | (F.length(F.trim(F.regexp_replace(text, r"\s+", " "))) == 0)
+    return text.isNull() | ~text.rlike(r"\S")
 
 
 def is_single_document(text: Column, kinds: str = "{[") -> Column:

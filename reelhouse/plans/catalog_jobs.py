@@ -186,3 +186,10 @@ def run_write_formatted_json(spark: SparkSession, root: str, day: dt.date | None
         day = entries.agg(F.max("snapshot_date")).first()[0]
     path = formatted_root(fresh_lake_root(spark, "formatted"), EPISODE_SOURCE)
     return write_formatted_json(spark, entries, day, path)
+
+
+def covered_days_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog of every day both feed tables cover, computed without storing it."""
+    pages, entries = read_table(spark, root, "movie_pages"), read_table(spark, root, "episode_entries")
+    in_both = F.col("snapshot_date").isin(days_with_both_feeds(pages, entries))
+    return build_catalog(pages.where(in_both), entries.where(in_both))
