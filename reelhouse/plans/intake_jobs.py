@@ -9,7 +9,7 @@ Zone layout below a lake root:
     parquet/<source>/            standard records as Parquet, by snapshot_date
     catalog/                     catalog rows, by snapshot_date
     documents/                   search documents, by snapshot_date
-    skipped_days                 days not built because a feed is missing
+    day_coverage                 per day, which feeds are present; days missing one are skipped
 
 Each stage writes its zone and the next stage reads it back, so a failure restarts from
 the last stored zone and no lineage grows across stages.
@@ -101,9 +101,7 @@ def build_days_from_raw(
     if days is not None:
         coverage = coverage.where(F.col("snapshot_date").isin(list(days)))
     coverage = coverage.cache()
-    coverage.where(~(F.col("has_movies") & F.col("has_episodes"))).write.mode("overwrite").parquet(
-        zone(lake_root, "skipped_days")
-    )
+    replace_days_parquet(coverage, zone(lake_root, "day_coverage"))
     built = sorted(r.snapshot_date for r in coverage.where("has_movies AND has_episodes").collect())
     coverage.unpersist()
     if not built:
@@ -242,3 +240,9 @@ def run_schema_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def run_refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     return refresh_catalog(spark, read_table(spark, root, "feed_responses"), fresh_lake_root(spark, "refresh"))
+
+
+def skipped_days(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Days that were not built because one feed had no rows."""
+    coverage = spark.read.parquet(zone(lake_root, "day_coverage"))
+    return coverage.where(~(F.col("has_movies") & F.col("has_episodes")))
