@@ -29,23 +29,25 @@ def _record_rank(popularity: Column, page_key: Column, position: Column) -> list
     ]
 
 
-def day_records(standard_movies: DataFrame) -> DataFrame:
+def day_records(standard_movies: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """One record per (id, snapshot_date) among standard movie rows with a non-null id.
 
-    Keeps the ordering fields (r_*) so that records of different runs can be merged.
+    Keeps the ordering fields (r_*) so that records of different runs can be merged;
+    `extra_fields` are carried along from the chosen row.
     """
+    fields = (*RECORD_FIELDS, *extra_fields)
     with_id = standard_movies.where(F.col("id").isNotNull())
     best = F.max(
         F.struct(
             *_record_rank(F.col("popularity"), F.col("page_key"), F.col("position")),
-            *[F.col(c) for c in RECORD_FIELDS],
+            *[F.col(c) for c in fields],
         )
     )
     grouped = with_id.groupBy("id", "snapshot_date").agg(best.alias("rec"))
     return grouped.select(
         "id",
         "snapshot_date",
-        *[F.col(f"rec.{c}").alias(c) for c in RECORD_FIELDS],
+        *[F.col(f"rec.{c}").alias(c) for c in fields],
         *[F.col(f"rec.{c}").alias(c) for c in ("r_has_pop", "r_pop", "r_page", "r_pos")],
     )
 
@@ -53,7 +55,7 @@ def day_records(standard_movies: DataFrame) -> DataFrame:
 CURRENT_STATE_COLUMNS = ("id", "latest", "first_seen", "last_seen", "seen_days")
 
 
-def current_state(records: DataFrame) -> DataFrame:
+def current_state(records: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Mergeable current-title state per id from day records.
 
     `latest` is the record of the latest day (ties on a day resolved by the record order);
@@ -65,7 +67,7 @@ def current_state(records: DataFrame) -> DataFrame:
         F.col("r_pop"),
         F.col("r_page"),
         F.col("r_pos"),
-        *[F.col(c) for c in RECORD_FIELDS],
+        *[F.col(c) for c in (*RECORD_FIELDS, *extra_fields)],
     )
     return records.groupBy("id").agg(
         F.max(latest).alias("latest"),
@@ -90,11 +92,11 @@ def merge_current_state(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def current_titles(state: DataFrame) -> DataFrame:
+def current_titles(state: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """The current table: one row per id with the latest record and its listing span."""
     return state.select(
         "id",
-        *[F.col(f"latest.{c}").alias(c) for c in RECORD_FIELDS],
+        *[F.col(f"latest.{c}").alias(c) for c in (*RECORD_FIELDS, *extra_fields)],
         "first_seen",
         "last_seen",
         F.size("seen_days").cast("int").alias("days_seen"),
