@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Reader options: only standard JSON is accepted (no single quotes, no NaN literals).
@@ -143,3 +143,13 @@ def kind_to_sql_type(kind: Column) -> Column:
     mapped = F.regexp_replace(mapped, "ARRAY<", "array<")
     mapped = F.regexp_replace(mapped, "OBJECT<", "struct<")
     return mapped
+
+
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add `parsed` as column `name`, evaluated once per row.
+
+    The value comes out of a generator (the explode of a one-element array). Filters on
+    columns derived from it cannot be pushed below the generator, so the optimizer never
+    copies the parse into each filter and projection that reads one of its fields.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))

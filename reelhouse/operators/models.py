@@ -26,6 +26,16 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import terms
 
 HASH_FEATURES = 1 << 18
+# Titles are short: a smaller hashed space keeps the multinomial model light.
+TITLE_FEATURES = 1 << 14
+# Writing systems that tell languages apart even for words never seen in training.
+SCRIPT_PATTERNS = (
+    ("han", r"\p{IsHan}"),
+    ("kana", r"[\p{IsHiragana}\p{IsKatakana}]"),
+    ("hangul", r"\p{IsHangul}"),
+    ("devanagari", r"\p{IsDevanagari}"),
+    ("accented_latin", r"[\u00C0-\u024F]"),
+)
 THRESHOLDS = (0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5)
 
 
@@ -116,7 +126,12 @@ def _title_features(current: DataFrame) -> DataFrame:
         )
 
     later_lower = F.exists(F.slice(words, 2, 1000), lambda w: (w == F.lower(w)) & (w != F.upper(w)))
+    scripts = [
+        F.when(original.rlike(pattern), F.lit(f"__script_{name}__")).otherwise(F.lit("__script_none__"))
+        for name, pattern in SCRIPT_PATTERNS
+    ]
     shape = F.array(
+        *scripts,
         F.when(original == "", F.lit("__no_original__"))
         .when(F.lower(original) == F.lower(title), F.lit("__same_title__"))
         .otherwise(F.lit("__translated__")),
@@ -145,8 +160,8 @@ def original_language(current: DataFrame) -> tuple[DataFrame, dict]:
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="language", outputCol="label"),
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES, binary=True),
-            LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.0, maxIter=200),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_FEATURES, binary=True),
+            LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.0, maxIter=100),
         ]
     )
     model = pipeline.fit(train)

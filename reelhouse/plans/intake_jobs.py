@@ -37,7 +37,7 @@ from reelhouse.sinks.snapshots import read_days, replace_days_json, replace_days
 from reelhouse.sources import formatted as fl
 from reelhouse.sources import payloads as pl
 from reelhouse.sources import responses as rs
-from reelhouse.tables import fresh_lake_root, read_table
+from reelhouse.tables import fresh_lake_root, read_table, read_text_table
 
 
 def zone(lake_root: str, *parts: str) -> str:
@@ -171,16 +171,16 @@ def refresh_catalog(
 
 
 def run_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_responses(spark, read_table(spark, root, "feed_responses"), fresh_lake_root(spark, "ingest"))
+    return ingest_responses(spark, read_text_table(spark, root, "feed_responses"), fresh_lake_root(spark, "ingest"))
 
 
 def run_land_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    classified = rs.classify_responses(read_table(spark, root, "feed_responses"), keep_body=True)
+    classified = rs.classify_responses(read_text_table(spark, root, "feed_responses"), keep_body=True)
     return rs.land_raw_snapshots(spark, classified, zone(fresh_lake_root(spark, "land"), "raw"))
 
 
 def _kept_payloads(spark: SparkSession, root: str) -> DataFrame:
-    classified = rs.classify_responses(read_table(spark, root, "feed_responses"), keep_body=True)
+    classified = rs.classify_responses(read_text_table(spark, root, "feed_responses"), keep_body=True)
     return rs.latest_accepted_payloads(classified)
 
 
@@ -199,14 +199,14 @@ def run_parse_episode_arrays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_response_capture_stats(spark: SparkSession, root: str) -> DataFrame:
-    return rs.capture_stats(read_table(spark, root, "feed_responses"))
+    return rs.capture_stats(read_text_table(spark, root, "feed_responses"))
 
 
 def run_convert_formatted_to_parquet(
     spark: SparkSession, root: str, source: str = MOVIE_SOURCE, day: dt.date | None = None
 ) -> DataFrame:
     """Convert one feed's lines of one day (by default its latest day) and read them back."""
-    lines = read_table(spark, root, "formatted_lines").where(F.col("source") == source)
+    lines = read_text_table(spark, root, "formatted_lines").where(F.col("source") == source)
     if day is None:
         day = lines.agg(F.max("snapshot_date")).first()[0]
     lines = lines.where(F.col("snapshot_date") == F.lit(day))
@@ -222,16 +222,16 @@ def run_convert_formatted_to_parquet(
 
 
 def run_quarantine_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
-    return fl.corrupt_lines(fl.classify_lines(read_table(spark, root, "formatted_lines")))
+    return fl.corrupt_lines(fl.classify_lines(read_text_table(spark, root, "formatted_lines")))
 
 
 def run_infer_formatted_schema(spark: SparkSession, root: str) -> DataFrame:
-    return fl.inferred_types(read_table(spark, root, "formatted_lines"), ("source",))
+    return fl.inferred_types(read_text_table(spark, root, "formatted_lines"), ("source",))
 
 
 def run_schema_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per source, day and key, the type the day's lines carry, and whether it varies by day."""
-    per_day = fl.inferred_types(read_table(spark, root, "formatted_lines"), ("source", "snapshot_date"))
+    per_day = fl.inferred_types(read_text_table(spark, root, "formatted_lines"), ("source", "snapshot_date"))
     kinds = per_day.groupBy("source", "field").agg(F.count_distinct("data_type").alias("n_types"))
     return per_day.join(kinds, ["source", "field"]).select(
         "source", "snapshot_date", "field", "data_type", (F.col("n_types") > 1).alias("drifts")
@@ -239,7 +239,7 @@ def run_schema_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_catalog(spark, read_table(spark, root, "feed_responses"), fresh_lake_root(spark, "refresh"))
+    return refresh_catalog(spark, read_text_table(spark, root, "feed_responses"), fresh_lake_root(spark, "refresh"))
 
 
 def skipped_days(spark: SparkSession, lake_root: str) -> DataFrame:

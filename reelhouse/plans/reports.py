@@ -14,7 +14,7 @@ from reelhouse.operators import schedule_reports as sr
 from reelhouse.operators import sketches as sk
 from reelhouse.operators.standardize import standardize_episodes, standardize_movies, unnest_movie_results
 from reelhouse.sources.responses import classify_responses
-from reelhouse.tables import read_table
+from reelhouse.tables import read_table, read_text_table
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -165,6 +165,6 @@ def approx_popularity_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
-    captures = classify_responses(read_table(spark, root, "feed_responses"))
+    captures = classify_responses(read_text_table(spark, root, "feed_responses"))
     return fr.snapshot_coverage_gaps(_pages(spark, root), _entries(spark, root), captures)
 

@@ -21,6 +21,7 @@ from reelhouse.functions.json_checks import (
     kind_to_sql_type,
     leaf_value,
     variant_struct_ddl,
+    with_parsed,
 )
 from reelhouse.schemas import MOVIE_SOURCE
 
@@ -65,17 +66,17 @@ def _genres_conform(source: Column, genres: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add `status` ('valid', 'corrupt' or 'blank') and the parsed fields `rec`."""
     parsed = F.from_json("line", LINE_DDL, {**STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT})
-    with_rec = lines.withColumn("rec", parsed)
+    with_rec = with_parsed(with_parsed(lines, "rec", parsed), "one_object", is_single_document(F.col("line"), "{"))
     rec = F.col("rec")
     valid = (
-        is_single_document(F.col("line"), "{")
+        F.col("one_object")
         & rec.isNotNull()
         & rec[_CORRUPT].isNull()
         & fields_conform(rec, SCALAR_FIELDS)
         & _genres_conform(F.col("source"), rec["genres"])
     )
     status = F.when(is_blank(F.col("line")), F.lit(BLANK)).when(valid, F.lit(VALID)).otherwise(F.lit(CORRUPT))
-    return with_rec.withColumn("status", status)
+    return with_rec.withColumn("status", status).drop("one_object")
 
 
 def valid_records(classified: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from reelhouse.functions.json_checks import (
     leaf_value,
     trim_json_space,
     variant_struct_ddl,
+    with_parsed,
 )
 from reelhouse.schemas import RAW_MOVIE_FIELDS
 
@@ -76,19 +77,18 @@ def parse_movie_envelopes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     fractions in id or vote_count, genre_ids not integers, and so on). Integers are
     accepted for double fields.
     """
-    envelopes = payloads.select(
-        "snapshot_date",
-        "request",
-        "payload",
-        F.from_json("payload", f"results array<string>, {_CORRUPT} string", _PARSE_OPTIONS).alias("env"),
+    envelopes = with_parsed(
+        payloads.select("snapshot_date", "request", "payload"),
+        "env",
+        F.from_json("payload", f"results array<string>, {_CORRUPT} string", _PARSE_OPTIONS),
     )
     envelope_ok = (
         _starts_with(F.col("payload"), "{") & F.col(f"env.{_CORRUPT}").isNull() & F.col("env.results").isNotNull()
     )
     bad_envelopes = _rejects(envelopes.where(~envelope_ok), "now_playing", F.lit(None), F.lit(NO_RESULTS), F.col("payload"))
 
-    elements = _element_rows(envelopes.where(envelope_ok), F.col("env.results")).withColumn(
-        "m", F.from_json("text", MOVIE_ELEMENT_DDL, _PARSE_OPTIONS)
+    elements = with_parsed(
+        _element_rows(envelopes.where(envelope_ok), F.col("env.results")), "m", F.from_json("text", MOVIE_ELEMENT_DDL, _PARSE_OPTIONS)
     )
     is_object = _is_object_text(F.col("text")) & F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull()
     typed_ok = fields_conform(F.col("m"), RAW_MOVIE_FIELDS)
@@ -129,17 +129,16 @@ def parse_episode_arrays(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     not an object, when show, rating or image is present but not an object, or when a
     field has the wrong JSON type. Missing or null objects give null leaves.
     """
-    arrays = payloads.select(
-        "snapshot_date",
-        "request",
-        "payload",
-        F.from_json("payload", "array<string>", STRICT_JSON_OPTIONS).alias("items"),
+    arrays = with_parsed(
+        payloads.select("snapshot_date", "request", "payload"),
+        "items",
+        F.from_json("payload", "array<string>", STRICT_JSON_OPTIONS),
     )
     array_ok = _starts_with(F.col("payload"), "[") & F.col("items").isNotNull()
     bad_arrays = _rejects(arrays.where(~array_ok), "schedule", F.lit(None), F.lit(NOT_ARRAY), F.col("payload"))
 
-    elements = _element_rows(arrays.where(array_ok), F.col("items")).withColumn(
-        "e", F.from_json("text", EPISODE_ELEMENT_DDL, _PARSE_OPTIONS)
+    elements = with_parsed(
+        _element_rows(arrays.where(array_ok), F.col("items")), "e", F.from_json("text", EPISODE_ELEMENT_DDL, _PARSE_OPTIONS)
     )
     is_object = _is_object_text(F.col("text")) & F.col("e").isNotNull() & F.col(f"e.{_CORRUPT}").isNull()
     reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~_episode_checks(F.col("e")), F.lit(BAD_FIELD_TYPE))

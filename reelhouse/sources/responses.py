@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import day_start_seconds
-from reelhouse.functions.json_checks import is_blank, is_single_document
+from reelhouse.functions.json_checks import is_blank, is_single_document, with_parsed
 from reelhouse.sinks.snapshots import read_days, replace_days_parquet
 
 # Reject reasons, in the order they are tested.
@@ -20,21 +20,31 @@ NO_STATUS, BAD_STATUS, EMPTY_BODY, BAD_JSON = "no_status", "bad_status", "empty_
 RAW_ZONE_DDL = "request string, response_id bigint, fetched_at timestamp, payload string, source string, snapshot_date date"
 
 
-def reject_reason(status: Column, body: Column) -> Column:
-    """The first reason that rejects a capture, or null for an accepted one."""
+def reject_reason(status: Column, body: Column, document_ok: Column | None = None) -> Column:
+    """The first reason that rejects a capture, or null for an accepted one.
+
+    `document_ok` may carry an already computed strict-JSON verdict for the body.
+    """
+    well_formed = is_single_document(body) if document_ok is None else document_ok
     return (
         F.when(status.isNull(), F.lit(NO_STATUS))
         .when(status != 200, F.lit(BAD_STATUS))
         .when(is_blank(body), F.lit(EMPTY_BODY))
-        .when(~is_single_document(body), F.lit(BAD_JSON))
+        .when(~well_formed, F.lit(BAD_JSON))
     )
 
 
+def with_reason(responses: DataFrame) -> DataFrame:
+    """Captures with their reject reason, the body parsed once per row."""
+    checked = with_parsed(responses, "_document_ok", is_single_document(F.col("body")))
+    return checked.withColumn("_reason", reject_reason(F.col("status"), F.col("body"), F.col("_document_ok")))
+
+
 def classify_responses(responses: DataFrame, keep_body: bool = False) -> DataFrame:
     """One row per capture with `accepted` and `reason`; every capture is kept."""
-    reason = reject_reason(F.col("status"), F.col("body"))
+    reason = F.col("_reason")
     body = [F.col("body")] if keep_body else []
-    return responses.select(
+    return with_reason(responses).select(
         "response_id",
         "source",
         "snapshot_date",
@@ -102,11 +112,11 @@ def capture_stats(responses: DataFrame) -> DataFrame:
     than once, captures fetched on or after the UTC midnight that ends the snapshot day,
     and body bytes (UTF-8). Two aggregations: per request, then per day.
     """
-    classified = responses.select(
+    classified = with_reason(responses).select(
         "source",
         "snapshot_date",
         "request",
-        reject_reason(F.col("status"), F.col("body")).isNull().alias("accepted"),
+        F.col("_reason").isNull().alias("accepted"),
         (F.unix_seconds("fetched_at") >= day_start_seconds(F.date_add("snapshot_date", 1))).alias("late"),
         F.coalesce(F.octet_length("body"), F.lit(0)).cast("long").alias("bytes"),
     )

@@ -25,7 +25,7 @@ from reelhouse.sinks import search
 from reelhouse.sinks.snapshots import path_exists, replace_days_parquet
 from reelhouse.sources import formatted as fl
 from reelhouse.sources import responses as rs
-from reelhouse.tables import ensure_checkpoint_dir
+from reelhouse.tables import ensure_checkpoint_dir, spread
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def stream_ingest_responses(spark: SparkSession, landing: str, lake_root: str, m
     accepted_path, rejected_path = f"{lake_root}/accepted", f"{lake_root}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = rs.classify_responses(batch).cache()
+        classified = rs.classify_responses(spread(batch)).cache()
         _replace_batch(classified.where("accepted"), accepted_path, batch_id)
         _replace_batch(classified.where("NOT accepted"), rejected_path, batch_id)
         classified.unpersist()
@@ -86,7 +86,7 @@ def stream_convert_formatted_lines(spark: SparkSession, landing: str, lake_root:
     parquet_path, counts_path = f"{lake_root}/parquet", f"{lake_root}/line_counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = fl.classify_lines(batch).cache()
+        classified = fl.classify_lines(spread(batch)).cache()
         _replace_batch(fl.valid_records(classified), parquet_path, batch_id, ("source", "snapshot_date"))
         counts = classified.groupBy("source", "snapshot_date", "status").count()
         _replace_batch(counts, counts_path, batch_id)
@@ -127,6 +127,7 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
     the whole raw zone of those days, never from the batch alone.
     """
     ensure_checkpoint_dir(spark)
+    batch = spread(batch)
     classified = rs.classify_responses(batch, keep_body=True).cache()
     rejects = batch.join(classified.where("NOT accepted").select("response_id", "reason"), "response_id")
     _replace_batch(rejects, f"{lake_root}/rejects/responses", batch_id)
@@ -223,10 +224,10 @@ def capture_windows(responses: DataFrame) -> DataFrame:
     The state is one row per source and day.
     """
     arrival_day = F.floor(F.unix_seconds("fetched_at") / SECONDS_PER_DAY)
-    marked = responses.select(
+    marked = rs.with_reason(responses).select(
         "source",
         "fetched_at",
-        rs.reject_reason(F.col("status"), F.col("body")).isNull().alias("accepted"),
+        F.col("_reason").isNull().alias("accepted"),
         (F.unix_date("snapshot_date") < arrival_day - 1).alias("backfill"),
     )
     counted = marked.groupBy("source", F.window("fetched_at", "1 day").alias("w")).agg(

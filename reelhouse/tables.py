@@ -31,6 +31,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy row work (JSON parsing) at least one task per core.
+
+    A small table of large text values can arrive as a single partition; it is spread
+    round-robin over the cluster's default parallelism. Inputs that already have that
+    many partitions (any large input) are returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
+def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table of raw JSON text (captured bodies, formatted lines), spread for parsing."""
+    return spread(read_table(spark, root, name))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
