@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, oracle_rows
+from support import assert_same_rows, oracle_rows
 
 from reelhouse.plans import catalog_jobs, feed_views
 

@@ -11,7 +11,7 @@ import json
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows
+from support import assert_same_rows
 
 from reelhouse.plans import intake_jobs
 from reelhouse.schemas import RAW_MOVIE_FIELDS

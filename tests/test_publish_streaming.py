@@ -9,7 +9,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, normalized, oracle_rows
+from support import assert_same_rows, normalized, oracle_rows
 
 from reelhouse.plans import intake_jobs, publish_jobs
 from reelhouse.schemas import CATALOG_COLUMNS

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, oracle_rows
+from support import assert_same_rows, oracle_rows
 
 from reelhouse.plans import intake_jobs, reports
 
