@@ -45,18 +45,25 @@ def zone(lake_root: str, *parts: str) -> str:
 
 
 def ingest_responses(spark: SparkSession, responses: DataFrame, lake_root: str) -> DataFrame:
-    """Classify every capture; store the rejects with their reason and per-day counts."""
-    classified = rs.classify_responses(responses)
-    rejects = responses.join(classified.where(~F.col("accepted")).select("response_id", "reason"), "response_id")
-    rejects.write.mode("overwrite").parquet(zone(lake_root, "rejects", "responses"))
-    rs.capture_counts(classified).write.mode("overwrite").parquet(zone(lake_root, "capture_counts"))
-    return classified
-
-
-def parse_raw_zone(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Classify every capture; store the classification, the rejects with their body and
+    reason, and per-day counts. Bodies are checked once: the classification is stored
+    first and the other two tables are derived from it."""
+    checked = rs.with_reason(responses)
+    classified_path = zone(lake_root, "classified")
+    checked.select(
+        "response_id", "source", "snapshot_date", "request", "fetched_at", "status", "content_type", "body",
+        F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"),
+    ).write.mode("overwrite").parquet(classified_path)
+    stored = spark.read.parquet(classified_path)
+    stored.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(zone(lake_root, "rejects", "responses"))
+    rs.capture_counts(stored).write.mode("overwrite").parquet(zone(lake_root, "capture_counts"))
+    return stored.select("response_id", "source", "snapshot_date", "request", "fetched_at", "accepted", "reason")
+
+
+def parse_raw_zone(raw: DataFrame, persist: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Raw movie rows, raw episode rows and the rejects of both parsers."""
-    movies, movie_rejects = pl.parse_movie_envelopes(raw.where(F.col("source") == MOVIE_SOURCE))
-    episodes, episode_rejects = pl.parse_episode_arrays(raw.where(F.col("source") == EPISODE_SOURCE))
+    movies, movie_rejects = pl.parse_movie_envelopes(raw.where(F.col("source") == MOVIE_SOURCE), persist)
+    episodes, episode_rejects = pl.parse_episode_arrays(raw.where(F.col("source") == EPISODE_SOURCE), persist)
     return movies, episodes, movie_rejects.unionByName(episode_rejects)
 
 
@@ -158,10 +165,10 @@ def refresh_catalog(
     """
     if days is not None:
         responses = responses.where(F.col("snapshot_date").isin(list(days)))
-    ingest_responses(spark, responses, lake_root)
-    classified = rs.classify_responses(responses, keep_body=True)
-    raw = rs.land_raw_snapshots(spark, classified, zone(lake_root, "raw"))
-    movies, episodes, rejects = parse_raw_zone(raw)
+    classified = ingest_responses(spark, responses, lake_root)
+    with_bodies = spark.read.parquet(zone(lake_root, "classified"))
+    raw = rs.land_raw_snapshots(spark, with_bodies, zone(lake_root, "raw"))
+    movies, episodes, rejects = parse_raw_zone(raw, persist=True)
     rejects.write.mode("overwrite").parquet(zone(lake_root, "rejects", "payloads"))
     _, stored = build_days_from_raw(spark, movies, episodes, lake_root, days)
     return stored
@@ -186,14 +193,14 @@ def _kept_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def run_parse_movie_envelopes(spark: SparkSession, root: str) -> DataFrame:
     payloads = _kept_payloads(spark, root).where(F.col("source") == MOVIE_SOURCE)
-    movies, rejects = pl.parse_movie_envelopes(payloads)
+    movies, rejects = pl.parse_movie_envelopes(payloads, persist=True)
     rejects.write.mode("overwrite").parquet(zone(fresh_lake_root(spark, "parse-movies"), "rejects"))
     return movies
 
 
 def run_parse_episode_arrays(spark: SparkSession, root: str) -> DataFrame:
     payloads = _kept_payloads(spark, root).where(F.col("source") == EPISODE_SOURCE)
-    episodes, rejects = pl.parse_episode_arrays(payloads)
+    episodes, rejects = pl.parse_episode_arrays(payloads, persist=True)
     rejects.write.mode("overwrite").parquet(zone(fresh_lake_root(spark, "parse-episodes"), "rejects"))
     return episodes
 

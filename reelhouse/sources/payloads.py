@@ -8,6 +8,7 @@ type. Rejected envelopes and elements are returned with their request and positi
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +66,22 @@ def _element_rows(df: DataFrame, elements) -> DataFrame:
     )
 
 
+def _keep(df: DataFrame, persist: bool) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
+
+
 def _is_object_text(text):
     return text.isNotNull() & (F.substring(text, 1, 1) == "{")
 
 
-def parse_movie_envelopes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_movie_envelopes(payloads: DataFrame, persist: bool = False) -> tuple[DataFrame, DataFrame]:
     """Raw movie rows, one per element of each envelope's `results`, and the rejects.
 
     An envelope without a `results` array is rejected whole; an element is rejected when
     it is not an object or a present field has the wrong JSON type (quoted numbers,
     fractions in id or vote_count, genre_ids not integers, and so on). Integers are
-    accepted for double fields.
+    accepted for double fields. With `persist`, the checked elements are kept (memory and
+    disk) so that a job reading both outputs parses every payload once.
     """
     envelopes = with_parsed(
         payloads.select("snapshot_date", "request", "payload"),
@@ -93,7 +99,7 @@ def parse_movie_envelopes(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_object = _is_object_text(F.col("text")) & F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull()
     typed_ok = fields_conform(F.col("m"), RAW_MOVIE_FIELDS)
     reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~typed_ok, F.lit(BAD_FIELD_TYPE))
-    checked = elements.withColumn("reason", reason)
+    checked = _keep(elements.withColumn("reason", reason), persist)
 
     movies = checked.where(F.col("reason").isNull()).select(
         "snapshot_date",
@@ -122,12 +128,13 @@ def _episode_checks(e):
     )
 
 
-def parse_episode_arrays(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_episode_arrays(payloads: DataFrame, persist: bool = False) -> tuple[DataFrame, DataFrame]:
     """Raw episode rows, one per element of each top-level array payload, and the rejects.
 
     A payload that is not an array is rejected whole. An element is rejected when it is
     not an object, when show, rating or image is present but not an object, or when a
-    field has the wrong JSON type. Missing or null objects give null leaves.
+    field has the wrong JSON type. Missing or null objects give null leaves. `persist`
+    keeps the checked elements, as for movie envelopes.
     """
     arrays = with_parsed(
         payloads.select("snapshot_date", "request", "payload"),
@@ -142,7 +149,7 @@ def parse_episode_arrays(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     is_object = _is_object_text(F.col("text")) & F.col("e").isNotNull() & F.col(f"e.{_CORRUPT}").isNull()
     reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~_episode_checks(F.col("e")), F.lit(BAD_FIELD_TYPE))
-    checked = elements.withColumn("reason", reason)
+    checked = _keep(elements.withColumn("reason", reason), persist)
 
     e = F.col("e")
     show, rating, image = e["show"], e["show"]["rating"], e["show"]["image"]
