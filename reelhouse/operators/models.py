@@ -10,11 +10,13 @@
   record, from features of its earlier records only (last level, last change, age, gap).
 
 Features are computed with native expressions and the estimators train on the executors;
-nothing is collected but the fitted coefficients.
+nothing is collected but the fitted coefficients. Training examples are kept (memory and
+disk) because fitting, threshold selection and scoring each read them.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
@@ -81,7 +83,7 @@ def _predict_sets(model_df: DataFrame, labels: list[str], threshold: float) -> D
 
 def genre_tagging(current: DataFrame) -> tuple[DataFrame, dict]:
     """Predicted genre sets for held-out ids, and quality figures on them."""
-    examples = _genre_examples(current)
+    examples = _genre_examples(current).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = examples.where(~is_test_id()), examples.where(is_test_id())
     pairs = train.select("id", "words", F.explode("truth").alias("genre")).withColumn("genre", F.col("genre").cast("string"))
     indexer = StringIndexer(inputCol="genre", outputCol="label").fit(pairs)
@@ -101,7 +103,8 @@ def genre_tagging(current: DataFrame) -> tuple[DataFrame, dict]:
         "f1": micro_f1(predicted),
         "baseline_f1": micro_f1(test.withColumn("predicted", F.array(F.lit(most_frequent).cast("bigint")))),
     }
-    return predicted.select("id", F.col("predicted").cast("array<bigint>").alias("predicted")), quality
+    result = predicted.select("id", F.col("predicted").cast("array<bigint>").alias("predicted"))
+    return result, quality
 
 
 def _title_features(current: DataFrame) -> DataFrame:
@@ -155,7 +158,7 @@ def _title_features(current: DataFrame) -> DataFrame:
 
 def original_language(current: DataFrame) -> tuple[DataFrame, dict]:
     """Predicted language code for held-out ids, and accuracy figures on them."""
-    examples = _title_features(current.where(_non_empty("language")))
+    examples = _title_features(current.where(_non_empty("language"))).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = examples.where(~is_test_id()), examples.where(is_test_id())
     pipeline = Pipeline(
         stages=[
@@ -224,7 +227,7 @@ def popularity_forecast(records: DataFrame, movie_pages: DataFrame, test_days: i
     """
     days = [r.snapshot_date for r in movie_pages.select("snapshot_date").distinct().orderBy(F.desc("snapshot_date")).limit(test_days).collect()]
     cutoff = min(days)
-    feats = forecast_features(records)
+    feats = forecast_features(records).persist(StorageLevel.MEMORY_AND_DISK)
     assembler = VectorAssembler(inputCols=list(FORECAST_INPUTS), outputCol="features")
     usable = F.col("target").isNotNull()
     train = assembler.transform(feats.where((F.col("snapshot_date") < F.lit(cutoff)) & usable))
