@@ -164,7 +164,7 @@ def original_language(current: DataFrame) -> tuple[DataFrame, dict]:
         stages=[
             StringIndexer(inputCol="language", outputCol="label"),
             HashingTF(inputCol="words", outputCol="features", numFeatures=TITLE_FEATURES, binary=True),
-            LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.0, maxIter=100),
+            LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0, maxIter=30),
         ]
     )
     model = pipeline.fit(train)
