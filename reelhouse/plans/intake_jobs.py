@@ -33,7 +33,7 @@ from reelhouse.schemas import (
     STORED_CATALOG_DDL,
 )
 from reelhouse.sinks.search import search_documents
-from reelhouse.sinks.snapshots import read_days, replace_days_json, replace_days_parquet
+from reelhouse.sinks.snapshots import path_exists, read_days, replace_days_json, replace_days_parquet
 from reelhouse.sources import formatted as fl
 from reelhouse.sources import payloads as pl
 from reelhouse.sources import responses as rs
@@ -253,3 +253,16 @@ def skipped_days(spark: SparkSession, lake_root: str) -> DataFrame:
     """Days that were not built because one feed had no rows."""
     coverage = spark.read.parquet(zone(lake_root, "day_coverage"))
     return coverage.where(~(F.col("has_movies") & F.col("has_episodes")))
+
+
+def read_built_catalog(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The stored catalog, restricted to days whose latest build had both feeds.
+
+    A day that loses a feed after it was built (a later capture replaced its only movie
+    or schedule payload) keeps its old partition on storage; the coverage table, rewritten
+    at every build, tells readers to leave it out. The day list is bounded by the calendar.
+    """
+    if not path_exists(spark, zone(lake_root, "catalog")):
+        return spark.createDataFrame([], STORED_CATALOG_DDL)
+    built = [r.snapshot_date for r in spark.read.parquet(zone(lake_root, "day_coverage")).where("has_movies AND has_episodes").collect()]
+    return read_days(spark, zone(lake_root, "catalog"), STORED_CATALOG_DDL, built)

@@ -165,12 +165,7 @@ def stream_refresh_catalog(spark: SparkSession, landing: str, lake_root: str, ma
         refresh_touched_days(spark, batch, batch_id, lake_root)
 
     _run(file_stream(spark, landing, "feed_responses", max_files_per_trigger), f"{lake_root}/_checkpoints/refresh", handle)
-    from reelhouse.schemas import STORED_CATALOG_DDL
-    from reelhouse.sinks.snapshots import read_days
-
-    if not path_exists(spark, f"{lake_root}/catalog"):
-        return spark.createDataFrame([], STORED_CATALOG_DDL)
-    return read_days(spark, f"{lake_root}/catalog", STORED_CATALOG_DDL)
+    return ij.read_built_catalog(spark, lake_root)
 
 
 # Search documents: publish each stored day as it lands.

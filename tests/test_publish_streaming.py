@@ -165,3 +165,30 @@ def test_stream_capture_counts_match_sql(spark, odd, scratch_dir):
         publish(p)
     result = streams.stream_capture_counts(spark, landing, lake, max_files_per_trigger=1)
     assert_same_rows(result, oracle_rows(odd, "stream_capture_counts"))
+
+
+def test_stream_refresh_drops_a_day_that_loses_a_feed(spark, scratch_dir):
+    # Made-up captures for the test: one movie page and one schedule array for a day,
+    # then a later capture of the same movie request whose page has no results.
+    import pandas as pd
+
+    day = dt.date(2026, 1, 4)
+    movie = json.dumps({"page": 1, "results": [{"id": 7, "title": "A", "popularity": 2.0}], "total_pages": 1})
+    schedule = json.dumps([{"id": 9, "airdate": "2026-01-04", "show": {"name": "S"}}])
+    empty = json.dumps({"page": 1, "results": [], "total_pages": 1})
+
+    def capture(rid, source, request, hour, body):
+        return {
+            "response_id": rid, "source": source, "snapshot_date": day, "request": request,
+            "fetched_at": pd.Timestamp(2026, 1, 4, hour, tz="UTC"), "status": 200,
+            "content_type": "application/json", "body": body,
+        }
+
+    landing, lake = f"{scratch_dir}/landing", f"{scratch_dir}/lake"
+    os.makedirs(landing)
+    first = pd.DataFrame([capture(1, "now_playing", "/p1", 1, movie), capture(2, "schedule", "/s", 1, schedule)])
+    first.to_parquet(f"{landing}/feed_responses-000.parquet", index=False, coerce_timestamps="us")
+    built = streams.stream_refresh_catalog(spark, landing, lake)
+    assert sorted(r.id for r in built.collect()) == [7, 9]
+    pd.DataFrame([capture(3, "now_playing", "/p1", 2, empty)]).to_parquet(f"{landing}/feed_responses-001.parquet", index=False, coerce_timestamps="us")
+    assert streams.stream_refresh_catalog(spark, landing, lake).count() == 0
