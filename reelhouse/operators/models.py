@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import terms
 
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 16
 # Titles are short: a smaller hashed space keeps the multinomial model light.
 TITLE_FEATURES = 1 << 14
 # Writing systems that tell languages apart even for words never seen in training.
@@ -70,7 +70,21 @@ def _genre_examples(current: DataFrame) -> DataFrame:
     )
 
 
-def _predict_sets(model_df: DataFrame, labels: list[str], threshold: float) -> DataFrame:
+def best_threshold(scored: DataFrame, labels: list[str]) -> float:
+    """The threshold with the highest micro-averaged F1, all thresholds scored in one pass."""
+    sums = []
+    for k, t in enumerate(THRESHOLDS):
+        predicted = _predicted_genres(labels, t)
+        sums += [
+            F.sum(F.size(F.array_intersect(predicted, "truth"))).alias(f"tp{k}"),
+            F.sum(F.size(predicted) + F.size("truth")).alias(f"n{k}"),
+        ]
+    row = scored.agg(*sums).first()
+    f1 = [2 * (row[f"tp{k}"] or 0) / row[f"n{k}"] if row[f"n{k}"] else 0.0 for k in range(len(THRESHOLDS))]
+    return THRESHOLDS[max(range(len(THRESHOLDS)), key=lambda k: f1[k])]
+
+
+def _predicted_genres(labels: list[str], threshold: float) -> F.Column:
     label_ids = F.array(*[F.lit(int(v)) for v in labels])
     probs = vector_to_array("probability")
     top = F.array_max(probs)
@@ -78,7 +92,11 @@ def _predict_sets(model_df: DataFrame, labels: list[str], threshold: float) -> D
         F.transform(F.sequence(F.lit(0), F.size(probs) - 1), lambda i: F.struct(i.alias("i"), probs[i].alias("p"))),
         lambda e: (e["p"] >= threshold) | (e["p"] == top),
     )
-    return model_df.withColumn("predicted", F.transform(chosen, lambda e: F.element_at(label_ids, e["i"] + 1)))
+    return F.transform(chosen, lambda e: F.element_at(label_ids, e["i"] + 1))
+
+
+def _predict_sets(model_df: DataFrame, labels: list[str], threshold: float) -> DataFrame:
+    return model_df.withColumn("predicted", _predicted_genres(labels, threshold))
 
 
 def genre_tagging(current: DataFrame) -> tuple[DataFrame, dict]:
@@ -92,9 +110,7 @@ def genre_tagging(current: DataFrame) -> tuple[DataFrame, dict]:
     fit_pairs = indexer.transform(pairs)
     probe = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(hashing.transform(fit_pairs.where(~validation)))
     held = hashing.transform(train.where(validation))
-    scored_held = probe.transform(held).cache()
-    best = max(THRESHOLDS, key=lambda t: micro_f1(_predict_sets(scored_held, indexer.labels, t)))
-    scored_held.unpersist()
+    best = best_threshold(probe.transform(held), indexer.labels)
     model = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(hashing.transform(fit_pairs))
     predicted = _predict_sets(model.transform(hashing.transform(test)), indexer.labels, best)
     most_frequent = int(indexer.labels[0])
