@@ -6,7 +6,7 @@ Zone layout below a lake root:
     rejects/payloads             rejected envelopes, arrays and elements
     raw/                         kept payloads, by source and snapshot_date
     formatted/<source>/          standard records as JSON Lines, by snapshot_date
-    parquet/<source>/            standard records as Parquet, by snapshot_date
+    parquet/                     standard records as Parquet, by source and snapshot_date
     catalog/                     catalog rows, by snapshot_date
     documents/                   search documents, by snapshot_date
     day_coverage                 per day, which feeds are present; days missing one are skipped
@@ -25,19 +25,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.combine import stack_catalog
 from reelhouse.operators.standardize import standardize_episodes, standardize_movies
-from reelhouse.schemas import (
-    EPISODE_SOURCE,
-    EPISODE_STANDARD_DDL,
-    MOVIE_SOURCE,
-    MOVIE_STANDARD_DDL,
-    STORED_CATALOG_DDL,
-)
+from reelhouse.schemas import EPISODE_SOURCE, MOVIE_SOURCE, STORED_CATALOG_DDL
 from reelhouse.sinks.search import search_documents
 from reelhouse.sinks.snapshots import path_exists, read_days, replace_days_json, replace_days_parquet
 from reelhouse.sources import formatted as fl
 from reelhouse.sources import payloads as pl
 from reelhouse.sources import responses as rs
-from reelhouse.tables import fresh_lake_root, read_table, read_text_table
+from reelhouse.tables import fresh_lake_root, read_text_table
 
 
 def zone(lake_root: str, *parts: str) -> str:
@@ -120,7 +114,7 @@ def build_days_from_raw(
     replace_days_json(movie_records, zone(lake_root, "formatted", MOVIE_SOURCE))
     replace_days_json(episode_records, zone(lake_root, "formatted", EPISODE_SOURCE))
 
-    for source, ddl in ((MOVIE_SOURCE, MOVIE_STANDARD_DDL), (EPISODE_SOURCE, EPISODE_STANDARD_DDL)):
+    for source in (MOVIE_SOURCE, EPISODE_SOURCE):
         text = spark.read.text(zone(lake_root, "formatted", source)).where(in_built)
         lines = text.select(F.lit(source).alias("source"), "snapshot_date", F.col("value").alias("line"))
         convert_formatted(spark, lines, zone(lake_root, "parquet"))

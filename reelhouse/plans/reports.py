@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import catalog_reports as cr
 from reelhouse.operators import feed_reports as fr
