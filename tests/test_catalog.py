@@ -67,3 +67,26 @@ def test_replace_day_leaves_other_days(spark, odd, scratch_dir):
     assert sorted(map(repr, first)) == sorted(map(repr, second))
     others = [r for r in first if r.snapshot_date != day]
     assert sorted(map(repr, others)) == sorted(map(repr, history.where(history.snapshot_date != day).collect()))
+
+
+def test_reading_one_stored_day_prunes_partitions(spark, odd, scratch_dir):
+    from reelhouse.schemas import STORED_CATALOG_DDL
+    from reelhouse.sinks.snapshots import read_days, replace_days_parquet
+    from reelhouse.tables import read_table
+
+    path = f"{scratch_dir}/catalog"
+    replace_days_parquet(read_table(spark, odd, "catalog_history"), path)
+    day = dt.date(2026, 1, 4)
+    plan = read_days(spark, path, STORED_CATALOG_DDL, [day])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and "2026-01-04" in plan
+
+
+def test_day_filter_reaches_the_table_scans(spark, sf001):
+    from reelhouse.tables import read_table
+
+    pages = read_table(spark, sf001, "movie_pages")
+    entries = read_table(spark, sf001, "episode_entries")
+    day = dt.date(2026, 1, 4)
+    one = catalog_jobs.build_catalog(pages.where(pages.snapshot_date == day), entries.where(entries.snapshot_date == day))
+    scans = [line for line in one._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
+    assert len(scans) == 2 and all("EqualTo(snapshot_date,2026-01-04)" in s for s in scans)
