@@ -171,15 +171,6 @@ def run_backfill_catalog(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
-def run_replace_catalog_day(spark: SparkSession, root: str, day: dt.date = dt.date(2026, 1, 4)) -> DataFrame:
-    """Seed a stored catalog with the catalog history, then replace `day` in it."""
-    catalog_path = catalog_root(fresh_lake_root(spark, "replace"))
-    history = read_table(spark, root, "catalog_history")
-    replace_days_parquet(history, catalog_path)
-    pages, entries = read_table(spark, root, "movie_pages"), read_table(spark, root, "episode_entries")
-    return replace_catalog_day(spark, pages, entries, day, catalog_path)
-
-
 def run_write_formatted_json(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
     entries = read_table(spark, root, "episode_entries")
     if day is None:

@@ -2,7 +2,7 @@
 
 The captured responses are landed as a JSON Lines raw zone (one kept payload per line,
 by source and day) and read back as movie envelopes or schedule entries; stored catalog
-days are read back with a presence check; bulk request bodies are written as files.
+days are read back with a presence check; bulk request bodies are stored for delivery.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.schemas import EPISODE_SOURCE, MOVIE_SOURCE, STORED_CATALOG_DDL
 from reelhouse.sinks import search
 from reelhouse.operators.standardize import standardize_episodes, standardize_movies, unnest_movie_results
-from reelhouse.sinks.snapshots import read_days, replace_days_json, replace_days_parquet, require_rows
+from reelhouse.sinks.snapshots import read_days, replace_days_json, require_rows
 from reelhouse.sources import files
 from reelhouse.sources import responses as rs
 from reelhouse.tables import fresh_lake_root, read_table, read_text_table
@@ -64,15 +64,6 @@ def read_stored_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
     return rows
 
 
-def scan_parquet_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Store the catalog history by day, then read back its latest day."""
-    path = f"{fresh_lake_root(spark, 'snapshots')}/catalog"
-    history = read_table(spark, root, "catalog_history")
-    replace_days_parquet(history, path)
-    latest = history.agg(F.max("snapshot_date")).first()[0]
-    return read_stored_day(spark, path, latest)
-
-
 def sink_search_bulk(spark: SparkSession, root: str, batch_size: int = 500) -> DataFrame:
     """Bulk request bodies of every stored catalog day, written as NDJSON files by day."""
     out = f"{fresh_lake_root(spark, 'bulk-files')}/bulk"

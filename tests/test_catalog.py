@@ -23,7 +23,6 @@ def test_feed_views_match_sql(spark, request, name, which):
         ("combine_catalog", catalog_jobs.run_combine_catalog),
         ("backfill_catalog", catalog_jobs.run_backfill_catalog),
         ("standardize_feeds", catalog_jobs.run_standardize_feeds),
-        ("replace_catalog_day", catalog_jobs.run_replace_catalog_day),
         ("write_formatted_json", catalog_jobs.run_write_formatted_json),
     ],
 )

@@ -7,7 +7,6 @@ import json
 import os
 
 import pytest
-from support import assert_same_rows, oracle_rows
 
 from reelhouse.plans import file_jobs
 from reelhouse.sources import files
@@ -72,9 +71,3 @@ def test_envelopes_from_files_hold_every_kept_movie_payload(spark, request, whic
 
     kept = _kept_payloads(spark, root).where("source = 'now_playing'").count()
     assert envelopes.count() == kept
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_latest_stored_day_matches_sql(spark, request, which):
-    root = request.getfixturevalue(which)
-    assert_same_rows(file_jobs.scan_parquet_snapshot(spark, root), oracle_rows(root, "scan_parquet_snapshot"))
