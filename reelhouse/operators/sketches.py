@@ -8,12 +8,14 @@
   0.1% of n); summaries of small groups keep every value, so their quantiles are exact.
   Where ties push a rank-based value out of the allowed band, a nearby candidate is used.
 * Heavy networks are found from per-network counts that are combined on every executor
-  before the shuffle, so memory per task is bounded by the number of networks, not rows.
+  before the shuffle, so memory per task is bounded by the number of networks, not rows;
+  the grand total comes back to the driver as one number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HLL_LG_K = 14
@@ -75,8 +77,12 @@ def approx_quantiles(values: DataFrame, group: tuple[str, ...], column: str) ->
 
 def heavy_networks(entries: DataFrame, min_share: float = 0.05) -> DataFrame:
     """Networks carrying at least `min_share` of all entries (rows without a network count in N)."""
-    per_network = entries.groupBy(F.col("show.network.id").alias("network_id")).agg(F.count("*").alias("rows"))
-    with_total = per_network.withColumn("n_total", F.sum("rows").over(Window.partitionBy()))
-    return with_total.where(
-        F.col("network_id").isNotNull() & (F.col("rows") >= F.lit(min_share) * F.col("n_total"))
+    per_network = (
+        entries.groupBy(F.col("show.network.id").alias("network_id"))
+        .agg(F.count("*").alias("rows"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    n_total = per_network.agg(F.sum("rows")).first()[0] or 0
+    return per_network.where(
+        F.col("network_id").isNotNull() & (F.col("rows") >= F.lit(min_share * n_total))
     ).select("network_id", F.col("rows").cast("double").alias("est_rows"))
