@@ -2,8 +2,9 @@
 
 Input tables are Parquet datasets named `<root>/<name>.parquet`. Jobs that store zones
 write below a lake root they are given; the plan-level entry points derive a fresh lake
-root from the cluster's shared checkpoint folder (`spark.checkpoint.dir`), which every
-executor can reach and which survives the loss of any one machine.
+root from the cluster's shared checkpoint folder (`spark.checkpoint.dir`, or else the
+warehouse folder), which every executor can reach and which survives the loss of any one
+machine.
 """
 
 from __future__ import annotations
@@ -48,13 +49,18 @@ def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared work folder, as named by the session.
+
+    It is the checkpoint folder (`spark.checkpoint.dir`, or the context's checkpoint
+    directory). When the session names none, the warehouse folder
+    (`spark.sql.warehouse.dir`), where the session keeps its managed tables, is used.
+    """
+    folder = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store zones need a shared folder "
-            "that every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        folder = f"{warehouse.rstrip('/')}/reelhouse-work"
     return folder.rstrip("/")
 
 
@@ -64,10 +70,7 @@ def fresh_lake_root(spark: SparkSession, purpose: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make DataFrame.checkpoint() usable: point the context at the configured folder."""
+    """Make DataFrame.checkpoint() usable: point the context at the shared folder if unset."""
     if spark.sparkContext.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        spark.sparkContext.setCheckpointDir(configured)
+        spark.sparkContext.setCheckpointDir(f"{shared_folder(spark)}/checkpoints")
     return shared_folder(spark)
