@@ -260,3 +260,26 @@ def read_built_catalog(spark: SparkSession, lake_root: str) -> DataFrame:
         return spark.createDataFrame([], STORED_CATALOG_DDL)
     built = [r.snapshot_date for r in spark.read.parquet(zone(lake_root, "day_coverage")).where("has_movies AND has_episodes").collect()]
     return read_days(spark, zone(lake_root, "catalog"), STORED_CATALOG_DDL, built)
+
+
+def rejects_by_reason(classified: DataFrame, payload_rejects: DataFrame) -> DataFrame:
+    """Rejected captures, envelopes and elements counted per feed, day, level and reason."""
+    captures = classified.where(~F.col("accepted")).select(
+        "source", "snapshot_date", F.lit("capture").alias("level"), "reason"
+    )
+    payloads = payload_rejects.select(
+        "source",
+        "snapshot_date",
+        F.when(F.col("position").isNull(), F.lit("payload")).otherwise(F.lit("element")).alias("level"),
+        "reason",
+    )
+    return captures.unionByName(payloads).groupBy("source", "snapshot_date", "level", "reason").agg(
+        F.count("*").alias("n_rejected")
+    )
+
+
+def run_rejects_by_reason_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """What kind of damage each feed day carries, before the day is rebuilt."""
+    classified = rs.classify_responses(read_text_table(spark, root, "feed_responses"), keep_body=True).persist()
+    _, _, payload_rejects = parse_raw_zone(rs.latest_accepted_payloads(classified), persist=True)
+    return rejects_by_reason(classified, payload_rejects)

@@ -312,3 +312,19 @@ def test_convert_skips_empty_input_and_keeps_earlier_day(spark, scratch_dir):
     assert counts.get("corrupt") == 1
     stored = spark.read.parquet(root).collect()
     assert [(r.title, r.id, r.genres) for r in stored] == [("A", 5, ["1", "2"])]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_reject_counts_add_up(spark, request, which):
+    root = request.getfixturevalue(which)
+    counts = intake_jobs.run_rejects_by_reason_per_day(spark, root).collect()
+    by_level = Counter()
+    for r in counts:
+        by_level[r.level] += r.n_rejected
+    raw = read_table(spark, root, "feed_responses")
+    assert by_level["capture"] == rs.classify_responses(raw).where("NOT accepted").count()
+    from reelhouse.plans.intake_jobs import _kept_payloads, parse_raw_zone
+
+    _, _, rejects = parse_raw_zone(_kept_payloads(spark, root))
+    assert by_level["payload"] + by_level["element"] == rejects.count()
+    assert all(r.n_rejected > 0 and r.reason for r in counts)
