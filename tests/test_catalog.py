@@ -89,3 +89,20 @@ def test_day_filter_reaches_the_table_scans(spark, sf001):
     one = catalog_jobs.build_catalog(pages.where(pages.snapshot_date == day), entries.where(entries.snapshot_date == day))
     scans = [line for line in one._jdf.queryExecution().executedPlan().toString().split("\n") if "FileScan" in line]
     assert len(scans) == 2 and all("EqualTo(snapshot_date,2026-01-04)" in s for s in scans)
+
+
+def test_formatted_lines_carry_all_ten_keys(spark, odd, scratch_dir):
+    import json
+
+    from reelhouse.schemas import STANDARD_FIELDS
+    from reelhouse.tables import read_table
+
+    entries = read_table(spark, odd, "episode_entries")
+    day = entries.agg({"snapshot_date": "max"}).first()[0]
+    path = f"{scratch_dir}/formatted"
+    back = catalog_jobs.write_formatted_json(spark, entries, day, path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert len(lines) == back.count() == entries.where(entries.snapshot_date == day).count()
+    for line in lines:
+        assert set(json.loads(line)) == set(STANDARD_FIELDS)
+    assert any(json.loads(line)["vote_count"] is None for line in lines)
