@@ -161,8 +161,11 @@ def test_stream_upsert_handles_late_days(spark, odd, scratch_dir):
 
 def test_stream_capture_counts_match_sql(spark, odd, scratch_dir):
     landing, lake = f"{scratch_dir}/landing", f"{scratch_dir}/lake"
-    for p in land_in_pieces(odd, "feed_responses", landing, 3):
+    pieces = land_in_pieces(odd, "feed_responses", landing, 3, order_by="fetched_at", descending=True)
+    for p in pieces[:2]:
         publish(p)
+    streams.stream_capture_counts(spark, landing, lake, max_files_per_trigger=1)
+    publish(pieces[2])
     result = streams.stream_capture_counts(spark, landing, lake, max_files_per_trigger=1)
     assert_same_rows(result, oracle_rows(odd, "stream_capture_counts"))
 
