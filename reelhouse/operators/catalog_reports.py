@@ -104,3 +104,36 @@ def title_search_terms(catalog: DataFrame) -> DataFrame:
     titled = catalog.where(F.col("id").isNotNull() & F.col("title").isNotNull())
     postings = titled.select("id", "snapshot_date", F.explode(F.array_distinct(terms(F.col("title")))).alias("term"))
     return postings.groupBy("term", "id").agg(F.count("*").alias("n_rows"), F.min("snapshot_date").alias("first_day"))
+
+
+def join_small(left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = 100_000) -> DataFrame:
+    """Join with `right` broadcast when it holds at most `max_rows` rows, else a shuffle join.
+
+    The bound is checked by counting at most `max_rows + 1` rows of `right`, so a lookup
+    table that grows past it falls back to a sort-merge join instead of being shipped to
+    every executor.
+    """
+    small = right.limit(max_rows + 1).count() <= max_rows
+    return left.join(F.broadcast(right) if small else right, on, how)
+
+
+def genre_names_per_day(catalog: DataFrame, genre_list: DataFrame) -> DataFrame:
+    """Genre entries and distinct ids per day and genre name, over both feeds.
+
+    Each distinct non-null value of a row's genres is one entry. Movie genre ids (decimal
+    text) are resolved to their names through the genre list (broadcast when it is small,
+    as it is by design); ids without a name keep their text; episode genre names are used
+    as they are, so both feeds share one facet vocabulary.
+    """
+    values = catalog.select(
+        "snapshot_date",
+        "id",
+        F.explode(F.array_distinct(F.filter("genres", lambda g: g.isNotNull()))).alias("genre"),
+    ).withColumn("genre_id", F.expr("try_cast(genre AS bigint)"))
+    names = genre_list.select("genre_id", F.col("name").alias("genre_name"))
+    named = join_small(values, names, "genre_id", "left").select(
+        "snapshot_date", "id", F.coalesce("genre_name", "genre").alias("genre_name")
+    )
+    return named.groupBy("snapshot_date", "genre_name").agg(
+        F.count("*").alias("n_entries"), F.count_distinct("id").alias("n_ids")
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.catalog_reports import join_small
 from reelhouse.schemas import EPISODE_SOURCE, MOVIE_SOURCE, RAW_MOVIE_FIELDS
 
 
@@ -79,12 +80,16 @@ def raw_field_profile(raw_movies: DataFrame) -> DataFrame:
 
 
 def genre_facets_named(standard_movies: DataFrame, genre_list: DataFrame) -> DataFrame:
-    """Distinct movies per day and genre id, with the genre's name (null when unknown)."""
+    """Distinct movies per day and genre id, with the genre's name (null when unknown).
+
+    The genre list is joined after the counts (one row per day and genre), broadcast
+    only when its row count is under the bound checked by `join_small`.
+    """
     tagged = standard_movies.where(F.col("id").isNotNull()).select(
         "snapshot_date", "id", F.explode(F.array_distinct(F.filter("genres", lambda g: g.isNotNull()))).alias("genre_id")
     )
     counts = tagged.groupBy("snapshot_date", "genre_id").agg(F.count_distinct("id").alias("n_movies"))
-    return counts.join(genre_list.select("genre_id", "name"), "genre_id", "left").select(
+    return join_small(counts, genre_list.select("genre_id", "name"), "genre_id", "left").select(
         "snapshot_date", "genre_id", "name", "n_movies"
     )
 

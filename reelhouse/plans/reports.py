@@ -69,6 +69,10 @@ def title_search_terms(spark: SparkSession, root: str) -> DataFrame:
     return cr.title_search_terms(_catalog(spark, root))
 
 
+def genre_names_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return cr.genre_names_per_day(_catalog(spark, root), read_table(spark, root, "genre_list"))
+
+
 def approx_distinct_ids_per_day(spark: SparkSession, root: str) -> DataFrame:
     return sk.approx_distinct_ids_per_day(_catalog(spark, root))
 

@@ -34,6 +34,7 @@ REPORTS = [
     "cross_feed_id_collisions",
     "overview_length_stats",
     "snapshot_coverage_gaps",
+    "genre_names_per_day",
 ]
 
 INTAKE = {
