@@ -2,6 +2,8 @@
 
 Zone layout below a lake root:
 
+    classified                   every capture with its body, accepted flag and reason
+    capture_counts               accepted and rejected captures per source and day
     rejects/responses            rejected captures with their reason
     rejects/payloads             rejected envelopes, arrays and elements
     raw/                         kept payloads, by source and snapshot_date
