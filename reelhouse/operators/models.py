@@ -4,8 +4,9 @@
   on one (movie, genre) example per tagged genre; a movie is tagged with every genre whose
   posterior reaches a threshold chosen on a validation slice of the training ids.
 * Original language: multinomial logistic regression over hashed binary tokens of the
-  titles: words by position, the case pattern, character n-grams with word boundaries,
-  and whether the original title equals the title.
+  titles: words by position, the case pattern, character n-grams with word boundaries
+  (Latin script), the writing systems present, and whether the original title equals
+  the title.
 * Popularity forecast: linear regression of the log change from a movie's previous
   record, from features of its earlier records only (last level, last change, age, gap).
 
@@ -30,6 +31,8 @@ from reelhouse.functions.text import terms
 HASH_FEATURES = 1 << 16
 # Titles are short: a smaller hashed space keeps the multinomial model light.
 TITLE_FEATURES = 1 << 14
+# Any character outside the Latin blocks.
+NON_LATIN = r"[^\x00-\x{024F}]"
 # Writing systems that tell languages apart even for words never seen in training.
 SCRIPT_PATTERNS = (
     ("han", r"\p{IsHan}"),
@@ -157,19 +160,20 @@ def _title_features(current: DataFrame) -> DataFrame:
         F.when(later_lower, F.lit("__lower_tail__")).otherwise(F.lit("__title_case__")),
         F.concat(F.lit("__words_"), F.size(words).cast("string")),
     )
-    return current.select(
-        "id",
-        "language",
-        F.concat(
-            F.transform(F.slice(lowered, 1, 1), lambda w: F.concat(F.lit("first:"), w)),
-            F.transform(lowered, lambda w: F.concat(F.lit("o:"), w)),
-            grams(1),
-            grams(2),
-            grams(3),
-            F.transform(terms(title), lambda w: F.concat(F.lit("t:"), w)),
-            shape,
-        ).alias("words"),
+    tokens = F.concat(
+        F.transform(F.slice(lowered, 1, 1), lambda w: F.concat(F.lit("first:"), w)),
+        F.transform(lowered, lambda w: F.concat(F.lit("o:"), w)),
+        grams(1),
+        grams(2),
+        grams(3),
+        F.transform(terms(title), lambda w: F.concat(F.lit("t:"), w)),
+        shape,
     )
+    # Words and character n-grams in non-Latin scripts are too sparse to learn from (and
+    # shared between languages written with the same characters); their script tokens
+    # carry them instead, so a title of unseen words still reaches its language.
+    latin_evidence = F.filter(tokens, lambda t: ~(t.rlike(r"^([123]|o|first):") & t.rlike(NON_LATIN)))
+    return current.select("id", "language", latin_evidence.alias("words"))
 
 
 def original_language(current: DataFrame) -> tuple[DataFrame, dict]:

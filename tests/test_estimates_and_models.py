@@ -172,10 +172,11 @@ def test_genre_tagging_beats_the_most_frequent_genre(spark, sf001):
     assert all(r.id % 5 == 0 and len(set(r.predicted)) == len(r.predicted) for r in predicted.collect())
 
 
-def test_language_model_beats_the_most_frequent_language(spark):
+@pytest.mark.parametrize("which", ["sf001", "odd", "sf0.1"])
+def test_language_model_beats_the_most_frequent_language(spark, request, which):
     import os
 
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which) if which == "sf0.1" else request.getfixturevalue(which)
     predicted, quality = learning.original_language_with_quality(spark, root)
     assert quality["accuracy"] >= 0.9
     assert quality["accuracy"] >= quality["baseline_accuracy"] + 0.2
