@@ -10,7 +10,7 @@ a text become those tokens. Nothing is truncated or padded.
 
 from __future__ import annotations
 
-import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -18,24 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.llm.vocabulary import BoundedMemo, fragment_pattern, read_spec, token_bytes
+from reelhouse.llm.vocabulary import BoundedMemo, Merger, fragment_pattern, read_spec, token_bytes
 
 
 class _Encoder:
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        merge = Merger(spec)
         self._fragments = fragment_pattern(spec).findall
-        self._ids = BoundedMemo(
-            lambda fragment: np.array(tokenizer.encode(fragment.decode(), add_special_tokens=False).ids, "<i4").tobytes()
-        )
+        self._ids = BoundedMemo(lambda fragment: array("i", merge(fragment.decode())).tobytes())
 
     def __call__(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
+        """The ids as 32-bit integers."""
         return b"".join(map(self._ids.__getitem__, self._fragments(text.encode())))
 
 
@@ -58,7 +51,7 @@ def encode(text: Column, vocabulary_file: str) -> Column:
         encoder = _encoder(spec)
         encoded = [encoder(t.as_py() or "") for t in texts]
         offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
     return token_ids(text)
 

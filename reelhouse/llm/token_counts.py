@@ -10,43 +10,37 @@ A null text has no tokens. Strings of added tokens inside a text count as those
 
 from __future__ import annotations
 
-import json
-import os
-import re
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.llm.vocabulary import BoundedMemo, fragment_pattern, read_spec
+from reelhouse.llm.vocabulary import SPLIT, BoundedMemo, Merger, fragment_pattern, read_spec, token_bytes
 
 
 def whole_tokens(spec: str) -> frozenset[str]:
-    """Vocabulary strings, as the file writes them, that encode alone as the one token they are."""
-    from tokenizers import Tokenizer
-
-    model = Tokenizer.from_str(spec).model
-    return frozenset(t for t in json.loads(spec)["model"]["vocab"] if len(model.tokenize(t)) == 1)
+    """The vocabulary's strings that encode alone as one token. Parts of characters are left out."""
+    merge, found = Merger(spec), set()
+    for token in token_bytes(spec).values():
+        text = token.decode("utf-8", "ignore")
+        if text.encode() == token and len(merge(text)) == 1:
+            found.add(text)
+    return frozenset(found)
 
 
 class _Counter:
     def __init__(self, spec: str, whole: frozenset[str]):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        tokenizer = Tokenizer.from_str(spec)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        pieces, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        added = [re.escape(a["content"]) for a in json.loads(spec)["added_tokens"]]
-        holds_added = re.compile("|".join(added)).search if added else lambda _: None
+        merge, pieces = Merger(spec), regex.compile(SPLIT).findall
 
         def count(fragment: bytes) -> int:
             text = fragment.decode()
-            if holds_added(text):
-                return len(tokenizer.encode(text, add_special_tokens=False).ids)
-            return sum(1 if piece in whole else len(merge(piece)) for piece, _ in pieces(text))
+            if text in whole:
+                return 1
+            if not text.isascii() or "<" in text:  # other splits and added tokens are left to the merger
+                return len(merge(text))
+            return sum(1 if piece in whole else len(merge(piece)) for piece in pieces(text))
 
         self._fragments = fragment_pattern(spec).findall
         self._counts = BoundedMemo(count)

@@ -15,6 +15,7 @@ from functools import lru_cache
 from pathlib import Path
 
 SPACE = 0x20
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_file(name: str) -> str:
@@ -61,6 +62,40 @@ def fragment_pattern(spec: str) -> re.Pattern[bytes]:
     return re.compile(rb" *[^ ]+(?:(?<=[" + held + rb"]) +[^ ]*)*| +")
 
 
+class Merger:
+    """Encodes single fragments as the tokenizers library does.
+
+    tiktoken merges several times faster and gives the same ids where the vocabulary is
+    numbered in the order of its merges. The two may disagree on which characters are
+    letters, so it only gets fragments of Latin script, where they do not.
+    """
+
+    def __init__(self, spec: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        config = json.loads(spec)
+        self._library = Tokenizer.from_str(spec)
+        self._library.no_truncation()
+        self._library.no_padding()
+        self._added = tuple(a["content"] for a in config["added_tokens"])
+        vocabulary = config["model"]["vocab"]
+        merges = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in config["model"]["merges"]]
+        table, added = token_bytes(spec), {a["id"] for a in config["added_tokens"]}
+        self._ordered = merges == sorted(merges) and not config["model"].get("ignore_merges")
+        ranks = {token: i for i, token in table.items() if i not in added}
+        self._merge = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def is_latin(self, text: str) -> bool:
+        return text.isascii() or max(text) < "\u0250"
+
+    def __call__(self, text: str) -> list[int]:
+        if self._ordered and self.is_latin(text) and not any(a in text for a in self._added):
+            return self._merge(text)
+        return self._library.encode(text, add_special_tokens=False).ids
+
+
 class BoundedMemo(dict):
     """Results by fragment. It starts over when full, so a task's memory doesn't grow with its input."""
 
