@@ -12,8 +12,9 @@ exact, and its work follows the number of documents rather than the number of pa
    are compared by size and position.
 4. Group members are verified against the whole sets. The first round compares every group
    with one hub per shingle only, which joins the members of large families of near copies.
-   The second compares the pairs that are still in different classes, so that no link
-   between classes is missed and none inside a class is spelled out.
+   The second compares the pairs that are still in different classes and whose profiles (see
+   `shingle_sets`) allow a link, so that no link between classes is missed and none inside
+   a class is spelled out.
 
 Texts that are null or have no words have an empty set and link with nothing, not even with
 each other. Rows that repeat an id count as one document with several texts.
@@ -60,7 +61,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     ordered = (
         entries.join(shared, "shingle")
         .groupBy("id", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ordered"))
+        .agg(F.sort_array(F.collect_set(F.struct("frequency", "shingle"))).alias("ordered"))
         .withColumn("n_alone", F.col("n_shingles") - F.size("ordered"))
         .withColumn("n_kept", F.least(length - F.col("n_alone"), F.size("ordered")))
         .where("n_kept > 0")
@@ -84,6 +85,13 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _differ_little(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' profiles leave room for a link; unknown profiles do."""
+    difference = F.expr(f"aggregate(zip_with({a}.profile, {b}.profile, (x, y) -> abs(x - y)), 0, (total, d) -> total + d)")
+    allowed = F.expr(f"{100 - percent} * ({a}.n_shingles + {b}.n_shingles)")
+    return F.coalesce((100 + percent) * difference <= allowed, F.lit(True))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (src, dst) whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("src"), F.col("n_shingles").alias("n_src"), F.col("hashes").alias("src_hashes"))
@@ -104,9 +112,9 @@ def _with_classes(ids: DataFrame, links: DataFrame) -> DataFrame:
     return ids.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (src, dst) between sets, enough of them to connect all that are connected."""
-    prefixes = _prefixes(sets, percent)
+def _links(distinct_sets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (src, dst) between distinct sets, enough of them to connect all that are connected."""
+    prefixes = _prefixes(distinct_sets, percent)
     group = F.min("id").over(Window.partitionBy("n_shingles", "prefix"))
     members = prefixes.select("id", "n_shingles", "prefix", group.alias("group")).checkpoint()
     entries = members.where("id = group").select("group", "n_shingles", F.inline("prefix")).checkpoint()
@@ -116,29 +124,35 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     to_lead = members.select(F.col("id").alias("src"), F.col("group").alias("dst"))
     first = _verified(to_hub.unionByName(to_lead).where("src <> dst").distinct(), sets, percent).checkpoint()
 
-    classed = _with_classes(members.select("id", "group"), first).checkpoint()
-    spans = classed.groupBy("group").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    profiles = sets.select("id", "profile").distinct()
+    classed = _with_classes(members.select("id", "group", "n_shingles"), first).join(profiles, "id").checkpoint()
+    # A group has a profile if all its members have the same.
+    spans = classed.groupBy("group").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"),
+        F.when(F.min("profile") == F.max("profile"), F.min("profile")).alias("profile"),
+    )
     # Groups that share a shingle with a group of another class, by shingle.
     spread = entries.join(spans, "group").checkpoint()
     mixed = spread.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).where("least < most")
     open_entries = spread.join(mixed.select("shingle"), "shingle").checkpoint()
+    different = F.expr("not (a.low = a.high and b.low = b.high and a.low = b.low)")
     across = (
         open_entries.alias("a")
-        .join(open_entries.alias("b"), F.expr("a.shingle = b.shingle and a.group < b.group"))
-        .where(_may_link("a", "b", percent) & F.expr("not (a.low = a.high and b.low = b.high and a.low = b.low)"))
+        .join(
+            open_entries.alias("b"),
+            F.expr("a.shingle = b.shingle and a.group < b.group")
+            & different & _may_link("a", "b", percent) & _differ_little("a", "b", percent),
+        )
         .select(F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b"))
         .distinct()
     )
     within = spans.where("low < high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
-    a = classed.select(F.col("id").alias("src"), F.col("group").alias("group_a"), F.col("class").alias("class_a"))
-    b = classed.select(F.col("id").alias("dst"), F.col("group").alias("group_b"), F.col("class").alias("class_b"))
-    rest = (
-        across.unionByName(within)
-        .join(a, "group_a")
-        .join(b, "group_b")
-        .where("class_a <> class_b and (group_a <> group_b or src < dst)")
-        .select("src", "dst")
-    )
+    pairs = across.unionByName(within).join(classed.alias("a"), F.expr("group_a = a.group"))
+    rest = pairs.join(
+        classed.alias("b"),
+        F.expr("group_b = b.group and a.class <> b.class and (group_a <> group_b or a.id < b.id)")
+        & _differ_little("a", "b", percent),
+    ).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
     return first.unionByName(_verified(rest, sets, percent))
 
 
@@ -157,7 +171,7 @@ def similar_documents(documents: DataFrame, id_column: str, text_column: str, wi
     # Copies collapse to the smallest id; the others link to it.
     keys = sets.groupBy("key").agg(F.min("id").alias("first_id")).checkpoint()
     copies = sets.select("id", "key").join(keys, "key").select(F.col("id").alias("src"), F.col("first_id").alias("dst"))
-    distinct_sets = sets.join(keys.select("key", F.col("first_id").alias("id")), ["id", "key"]).dropDuplicates(["id", "key"])
-    links = copies.where("src <> dst").unionByName(_links(distinct_sets.select("id", "n_shingles", "hashes").checkpoint(), percent))
+    distinct_sets = sets.join(keys.select("key", F.col("first_id").alias("id")), ["id", "key"]).select("id", "n_shingles", "hashes")
+    links = copies.where("src <> dst").unionByName(_links(distinct_sets, sets, percent))
     found = _with_classes(counted.select("id", "n_shingles"), links)
     return found.select(F.col("id").alias(id_column), F.col("n_shingles").cast("long").alias("n_shingles"), F.col("class").alias("component_id"))

@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+PROFILE = 64
+
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit integers that spreads every input bit over the whole result."""
@@ -37,13 +39,14 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
 
 
 def shingle_set(text: Column, width: int, one_in: int = 1) -> Column:
-    """struct<n_shingles int, key binary, hashes array<long>> of the text's shingle set.
+    """struct<n_shingles int, key binary, profile array<int>, hashes array<long>> of the text's shingle set.
 
-    `key` is a 128-bit digest of the whole set. `hashes` holds the hashes that `one_in`
+    `key` is a 128-bit digest of the whole set. `profile` counts the shingles by the remainder
+    of their hash, so that two sets differ by at least what their profiles do. `hashes` holds the hashes that `one_in`
     divides, all of them by default; null counts as a text without words.
     """
 
-    @F.arrow_udf("n_shingles int, key binary, hashes array<long>")
+    @F.arrow_udf("n_shingles int, key binary, profile array<int>, hashes array<long>")
     def sets(texts: pa.Array) -> pa.Array:
         found = [shingle_hashes(t.as_py(), width) for t in texts]
         kept = found if one_in == 1 else [s[s % np.uint64(one_in) == 0] for s in found]
@@ -53,9 +56,10 @@ def shingle_set(text: Column, width: int, one_in: int = 1) -> Column:
             [
                 pa.array([len(s) for s in found], pa.int32()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
+                pa.array([np.bincount((s % PROFILE).view(np.int64), minlength=PROFILE) for s in found], pa.list_(pa.int32())),
                 pa.ListArray.from_arrays(offsets, hashes),
             ],
-            ["n_shingles", "key", "hashes"],
+            ["n_shingles", "key", "profile", "hashes"],
         )
 
     return sets(text)
