@@ -5,8 +5,9 @@ first value, it turns any token into a string when a string is declared, and its
 variant parser refuses repeated object keys. The helpers below close those gaps without
 leaving the JVM:
 
-* a document is "one complete value" when wrapping it in `[` `]` still parses as an
-  array of exactly one element (trailing values or text make the wrapped form invalid);
+* a document is "one complete value" when an array of it and a marker parses to exactly
+  these two elements (a bracket of the document's own that closes the array early loses
+  the marker);
 * fields are read as VARIANT leaves under a struct schema, so repeated keys resolve to
   the last value (as the struct reader does) while each leaf keeps its JSON type;
 * `schema_of_variant` of a leaf names that JSON type (BIGINT, DECIMAL, DOUBLE, STRING,
@@ -47,7 +48,8 @@ def is_single_document(text: Column, kinds: str = "{[") -> Column:
     `kinds` limits the accepted top-level kinds: "{" for objects, "[" for arrays.
     """
     body = trim_json_space(text)
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    marker = F.md5(body)
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')), "array<string>", STRICT_JSON_OPTIONS)
     first = F.substring(body, 1, 1)
     last = F.substring(body, -1, 1)
     shape = F.lit(False)
@@ -55,7 +57,7 @@ def is_single_document(text: Column, kinds: str = "{[") -> Column:
         shape = shape | ((first == "{") & (last == "}"))
     if "[" in kinds:
         shape = shape | ((first == "[") & (last == "]"))
-    return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 1) & shape, F.lit(False))
+    return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == marker) & shape, F.lit(False))
 
 
 def json_kind(leaf: Column) -> Column:

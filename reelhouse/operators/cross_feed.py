@@ -3,9 +3,10 @@
 A franchise or an adaptation usually keeps its name: the movie's title or original title
 and the show's name agree once case, punctuation and a trailing sequel marker (a number,
 a Roman numeral, "part N") are ignored. Both feeds are reduced to (id, key) pairs and
-matched by an equi-join on the key, so the work is one shuffle of distinct keys. A key of
-one Latin-script word ("future", "home") names too many unrelated works to be evidence and
-does not match; keys of several words, or in non-Latin scripts, do.
+matched by an equi-join on the key, so the work is one shuffle of distinct keys. Keys of
+several words, or in non-Latin scripts, are evidence by themselves. One Latin-script word
+("future", "home") can name unrelated works; it counts where it names a single movie and a
+single show.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def title_key(text: Column) -> Column:
 def _distinctive(key: Column) -> Column:
     several_words = F.size(F.split(key, " ")) >= 2
     non_latin = key.rlike(r"[^\x00-\x{024F}\s]")
-    return (key != "") & (several_words | non_latin)
+    return several_words | non_latin
 
 
 def cross_feed_title_matches(movies: DataFrame, entries: DataFrame) -> DataFrame:
@@ -41,18 +42,21 @@ def cross_feed_title_matches(movies: DataFrame, entries: DataFrame) -> DataFrame
             F.struct(F.lit("original_title").alias("matched_on"), title_key(F.col("original_title")).alias("key")),
         )).alias("k"))
         .select(F.col("id").alias("movie_id"), "movie_title", "k.matched_on", "k.key")
-        .where(F.col("key").isNotNull() & _distinctive(F.col("key")))
+        .where(F.col("key").isNotNull() & (F.col("key") != ""))
     )
     show_keys = (
         entries.where(F.col("show.id").isNotNull())
         .select(F.col("show.id").alias("show_id"), F.col("show.name").alias("show_name"), title_key(F.col("show.name")).alias("key"))
-        .where(F.col("key").isNotNull() & _distinctive(F.col("key")))
+        .where(F.col("key").isNotNull() & (F.col("key") != ""))
         .distinct()
     )
-    matched = movie_keys.join(show_keys, "key")
+    n_movies = movie_keys.groupBy("key").agg(F.count_distinct("movie_id").alias("n_movies"))
+    n_shows = show_keys.groupBy("key").agg(F.count_distinct("show_id").alias("n_shows"))
+    telling = n_movies.join(n_shows, "key").where(_distinctive(F.col("key")) | (F.greatest("n_movies", "n_shows") == 1))
+    matched = movie_keys.join(telling, "key").join(show_keys, "key")
     return matched.groupBy("movie_id", "show_id").agg(
-        F.first("movie_title").alias("movie_title"),
-        F.first("show_name").alias("show_name"),
-        F.first("key").alias("match_key"),
+        F.min("movie_title").alias("movie_title"),
+        F.min("show_name").alias("show_name"),
+        F.min("key").alias("match_key"),
         F.array_sort(F.collect_set("matched_on")).alias("matched_on"),
     )

@@ -147,7 +147,7 @@ def _title_features(current: DataFrame) -> DataFrame:
             lambda i: F.concat(F.lit(f"{n}:"), F.array_join(F.slice(chars, i, n), "")),
         )
 
-    later_lower = F.exists(F.slice(words, 2, 1000), lambda w: (w == F.lower(w)) & (w != F.upper(w)))
+    later_lower = F.exists(F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda w: (w == F.lower(w)) & (w != F.upper(w)))
     scripts = [
         F.when(original.rlike(pattern), F.lit(f"__script_{name}__")).otherwise(F.lit("__script_none__"))
         for name, pattern in SCRIPT_PATTERNS

@@ -25,14 +25,16 @@ QUANTILES = (0.5, 0.9, 0.99)
 BAND, SHADES, EXACT_UP_TO = 0.01, (0.005, 0.0099), 100
 
 
-def approx_distinct(column: str) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)).cast("double")
+def approx_distinct(values: F.Column) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(values, HLL_LG_K)).cast("double")
 
 
 def approx_distinct_ids_per_day(catalog: DataFrame) -> DataFrame:
     """Estimated distinct non-null ids and titles (compared exactly) per stored day."""
     return catalog.groupBy("snapshot_date").agg(
-        approx_distinct("id").alias("est_ids"), approx_distinct("title").alias("est_titles")
+        approx_distinct(F.col("id")).alias("est_ids"),
+        # Sketches leave out empty text, so every title gets a first character.
+        approx_distinct(F.concat(F.lit("-"), "title")).alias("est_titles"),
     )
 
 

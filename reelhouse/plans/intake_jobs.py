@@ -51,8 +51,9 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, lake_root: str)
         F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"),
     ).write.mode("overwrite").parquet(classified_path)
     stored = spark.read.parquet(classified_path)
-    stored.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(zone(lake_root, "rejects", "responses"))
-    rs.capture_counts(stored).write.mode("overwrite").parquet(zone(lake_root, "capture_counts"))
+    # Other days' rejects and counts stay.
+    replace_days_parquet(stored.where(~F.col("accepted")).drop("accepted"), zone(lake_root, "rejects", "responses"))
+    replace_days_parquet(rs.capture_counts(stored), zone(lake_root, "capture_counts"))
     return stored.select("response_id", "source", "snapshot_date", "request", "fetched_at", "accepted", "reason")
 
 
@@ -72,17 +73,19 @@ def convert_formatted(spark: SparkSession, lines: DataFrame, parquet_root: str)
     """
     from pyspark.sql import Observation
 
+    classified = fl.classify_lines(lines)
+    if fl.valid_records(classified).isEmpty():
+        counts = classified.groupBy("status").count().collect()
+        return fl.valid_records(classified), {r.status: r["count"] for r in counts}
+    # The first action on an observed plan fills the observation; that must be the write.
     observation = Observation("formatted_lines")
-    classified = fl.classify_lines(lines).observe(
+    classified = classified.observe(
         observation,
         F.count_if(F.col("status") == fl.VALID).alias("valid"),
         F.count_if(F.col("status") == fl.CORRUPT).alias("corrupt"),
         F.count_if(F.col("status") == fl.BLANK).alias("blank"),
     )
     valid = fl.valid_records(classified)
-    if valid.isEmpty():
-        counts = fl.classify_lines(lines).groupBy("status").count().collect()
-        return valid, {r.status: r["count"] for r in counts}
     replace_days_parquet(valid, parquet_root, partition_by=("source", "snapshot_date"))
     return valid, dict(observation.get)
 
@@ -102,7 +105,9 @@ def build_days_from_raw(
         F.coalesce("e", F.lit(False)).alias("has_episodes"),
     )
     if days is not None:
-        coverage = coverage.where(F.col("snapshot_date").isin(list(days)))
+        # A day that lost all its rows gets an entry as well; its stored catalog is then no longer read.
+        wanted = spark.createDataFrame([(day,) for day in days], "snapshot_date date")
+        coverage = wanted.join(coverage, "snapshot_date", "left").fillna(False)
     coverage = coverage.cache()
     replace_days_parquet(coverage, zone(lake_root, "day_coverage"))
     built = sorted(r.snapshot_date for r in coverage.where("has_movies AND has_episodes").collect())
@@ -164,8 +169,10 @@ def refresh_catalog(
     classified = ingest_responses(spark, responses, lake_root)
     with_bodies = spark.read.parquet(zone(lake_root, "classified"))
     raw = rs.land_raw_snapshots(spark, with_bodies, zone(lake_root, "raw"))
+    if days is not None:
+        raw = raw.where(F.col("snapshot_date").isin(list(days)))
     movies, episodes, rejects = parse_raw_zone(raw, persist=True)
-    rejects.write.mode("overwrite").parquet(zone(lake_root, "rejects", "payloads"))
+    replace_days_parquet(rejects, zone(lake_root, "rejects", "payloads"))
     _, stored = build_days_from_raw(spark, movies, episodes, lake_root, days)
     return stored
 
@@ -213,8 +220,11 @@ def run_convert_formatted_to_parquet(
     if day is None:
         day = lines.agg(F.max("snapshot_date")).first()[0]
     lines = lines.where(F.col("snapshot_date") == F.lit(day))
-    parquet_root = zone(fresh_lake_root(spark, "convert"), "parquet")
-    valid, _ = convert_formatted(spark, lines, parquet_root)
+    lake_root = fresh_lake_root(spark, "convert")
+    parquet_root = zone(lake_root, "parquet")
+    valid, counts = convert_formatted(spark, lines, parquet_root)
+    line_counts = spark.createDataFrame([(source, day, *c) for c in counts.items()], "source string, snapshot_date date, status string, n_lines long")
+    line_counts.write.parquet(zone(lake_root, "line_counts"))
     schema = ", ".join(f"{c} {t}" for c, t in _converted_types()) + ", source string, snapshot_date date"
     from reelhouse.sinks.snapshots import path_exists
 

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 
 def replace_days_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ("snapshot_date",)) -> None:
-    """Store `df` as Parquet, replacing only the partitions it contains."""
+    """Store `df` as Parquet, replacing only the partitions it contains.
+
+    Rows are first brought together by partition, so that a day gets a few files of good size
+    and not one from every task; Spark splits days that are too large for one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -28,7 +32,7 @@ def replace_days_parquet(df: DataFrame, path: str, partition_by: Sequence[str] =
 def replace_days_json(df: DataFrame, path: str, partition_by: Sequence[str] = ("snapshot_date",)) -> None:
     """Store `df` as JSON Lines keeping null fields, replacing only the partitions it contains."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy(*partition_by)
@@ -36,21 +40,6 @@ def replace_days_json(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     )
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ("snapshot_date",)) -> None:
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
-
-
-def write_unless_empty(df: DataFrame, writer, path: str) -> bool:
-    """Write only when `df` has a row, so that earlier output survives an empty input.
-
-    Returns whether a write happened. The emptiness test reads at most one row.
-    """
-    if df.isEmpty():
-        return False
-    writer(df, path)
-    return True
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system client."""
     jvm = spark.sparkContext._jvm

@@ -52,11 +52,20 @@ def read_movie_envelopes(spark: SparkSession, path: str, multi_line: bool = Fals
 def read_episode_arrays(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Schedule entries from files holding top-level JSON arrays, one row per element.
 
-    A line (or file) holding an array yields one row per element. A mistyped element
-    marks its whole array corrupt in Spark's reader; `parse_episode_arrays` in
-    `reelhouse.sources.payloads` rejects elements one by one instead.
+    Every element is read by itself, so one that breaks the declared types doesn't spoil its
+    neighbours. Its text is in `_corrupt_record`; a line (or file) that is no array is one
+    such record.
     """
-    return _json_reader(spark, f"{EPISODE_ELEMENT_DDL}, {CORRUPT_COLUMN} string", multi_line).json(path)
+    text = spark.read.option("wholetext", str(multi_line).lower()).text(path)
+    items = F.from_json("value", "array<string>", STRICT_JSON_OPTIONS)
+    folders = [c for c in text.columns if c != "value"]
+    elements = text.select(*folders, F.explode(F.coalesce(items, F.array("value"))).alias("text"))
+    options = {**STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    read = F.from_json("text", f"{EPISODE_ELEMENT_DDL}, {CORRUPT_COLUMN} string", options)
+    rows = elements.select(*folders, "text", F.explode(F.array(read)).alias("e")).select(*folders, "text", "e.*")
+    is_object = F.coalesce(F.ltrim("text").startswith("{"), F.lit(False))
+    corrupt = F.coalesce(CORRUPT_COLUMN, F.when(~is_object, F.coalesce("text", F.lit("null"))))
+    return rows.withColumn(CORRUPT_COLUMN, corrupt).drop("text").select(*[c for c in rows.columns if c not in ("text", *folders)], *folders)
 
 
 def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

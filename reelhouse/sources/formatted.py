@@ -101,11 +101,13 @@ def corrupt_lines(classified: DataFrame) -> DataFrame:
 
 
 def _object_entries(lines: DataFrame, group: tuple[str, ...]) -> DataFrame:
-    """One row per top-level key of every line that is one JSON object."""
+    """One row per top-level key of every line that is one JSON object; of a repeated key, the last counts."""
     objects = lines.where(is_single_document(F.col("line"), "{")).select(
-        *group, F.try_variant_get(F.try_parse_json("line"), "$", "map<string,variant>").alias("fields")
+        *group, F.map_entries(F.from_json("line", "map<string,variant>", STRICT_JSON_OPTIONS)).alias("entries")
     )
-    return objects.select(*group, F.explode("fields").alias("field", "value"))
+    keys = F.transform("entries", lambda e: e["key"])
+    last = F.filter("entries", lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return objects.select(*group, F.inline(last).alias("field", "value"))
 
 
 def inferred_types(lines: DataFrame, group: tuple[str, ...] = ("source",)) -> DataFrame:

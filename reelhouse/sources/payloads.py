@@ -70,6 +70,18 @@ def _keep(df: DataFrame, persist: bool) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
 
 
+def _requoted(payload, elements):
+    """Put the opening quote back on elements that are strings holding an object.
+
+    As array elements read as text, `{...}` and `"{...}"` look the same. The second form
+    puts `"{` into the payload, which is rare, so only such payloads are looked through.
+    """
+    written = F.transform(elements, lambda e: F.when(
+        e.startswith("{") & payload.contains(F.regexp_replace(F.to_json(F.array(e)), r"^\[|\]$", "")), F.concat(F.lit('"'), e)
+    ).otherwise(e))
+    return F.when(payload.contains('"{'), written).otherwise(elements)
+
+
 def _is_object_text(text):
     return text.isNotNull() & (F.substring(text, 1, 1) == "{")
 
@@ -94,7 +106,7 @@ def parse_movie_envelopes(payloads: DataFrame, persist: bool = False) -> tuple[D
     bad_envelopes = _rejects(envelopes.where(~envelope_ok), "now_playing", F.lit(None), F.lit(NO_RESULTS), F.col("payload"))
 
     elements = with_parsed(
-        _element_rows(envelopes.where(envelope_ok), F.col("env.results")), "m", F.from_json("text", MOVIE_ELEMENT_DDL, _PARSE_OPTIONS)
+        _element_rows(envelopes.where(envelope_ok), _requoted(F.col("payload"), F.col("env.results"))), "m", F.from_json("text", MOVIE_ELEMENT_DDL, _PARSE_OPTIONS)
     )
     is_object = _is_object_text(F.col("text")) & F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull()
     typed_ok = fields_conform(F.col("m"), RAW_MOVIE_FIELDS)
@@ -145,7 +157,7 @@ def parse_episode_arrays(payloads: DataFrame, persist: bool = False) -> tuple[Da
     bad_arrays = _rejects(arrays.where(~array_ok), "schedule", F.lit(None), F.lit(NOT_ARRAY), F.col("payload"))
 
     elements = with_parsed(
-        _element_rows(arrays.where(array_ok), F.col("items")), "e", F.from_json("text", EPISODE_ELEMENT_DDL, _PARSE_OPTIONS)
+        _element_rows(arrays.where(array_ok), _requoted(F.col("payload"), F.col("items"))), "e", F.from_json("text", EPISODE_ELEMENT_DDL, _PARSE_OPTIONS)
     )
     is_object = _is_object_text(F.col("text")) & F.col("e").isNotNull() & F.col(f"e.{_CORRUPT}").isNull()
     reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~_episode_checks(F.col("e")), F.lit(BAD_FIELD_TYPE))

@@ -14,6 +14,7 @@ titles) are recomputed from stored state, so replaying gives the same result.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,14 @@ from reelhouse.tables import ensure_checkpoint_dir, spread
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of one table landing in `folder`.
 
-    Files are matched by the table's name (`<table>.parquet` or `<table>-*.parquet`); the
-    schema is taken from the files present, as streams need one up front.
+    A table is a file or a folder of part files, `<table>.parquet` or `<table>-*.parquet`;
+    the schema is taken from the files present, as streams need one up front.
     """
-    pattern = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    landed = f"{folder.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(landed)
 
 
 def _run(stream: DataFrame, checkpoint: str, handler) -> None:
@@ -61,21 +61,22 @@ def _replace_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: tu
 
 
 def stream_ingest_responses(spark: SparkSession, landing: str, lake_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Classify every capture once; accepted and rejected rows go to separate tables."""
+    """Classify every capture once; accepted and rejected rows, with their bodies, go to separate tables."""
     accepted_path, rejected_path = f"{lake_root}/accepted", f"{lake_root}/rejected"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = rs.classify_responses(spread(batch)).cache()
+        classified = rs.classify_responses(spread(batch), keep_body=True).cache()
         _replace_batch(classified.where("accepted"), accepted_path, batch_id)
         _replace_batch(classified.where("NOT accepted"), rejected_path, batch_id)
         classified.unpersist()
 
-    _run(file_stream(spark, landing, "feed_responses", max_files_per_trigger), f"{lake_root}/_checkpoints/ingest", handle)
-    parts = [spark.read.parquet(p).drop("batch_id") for p in (accepted_path, rejected_path) if path_exists(spark, p)]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    stream = file_stream(spark, landing, "feed_responses", max_files_per_trigger)
+    _run(stream, f"{lake_root}/_checkpoints/ingest", handle)
+    # A table that never got a row has no files to take a schema from.
+    empty = spark.createDataFrame([], stream.schema)
+    stored, shown = rs.classify_responses(empty, keep_body=True).schema, rs.classify_responses(empty).columns
+    parts = [spark.read.schema(stored).parquet(p).select(shown) for p in (accepted_path, rejected_path) if path_exists(spark, p)]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], stored).select(shown))
 
 
 # Formatted lines: convert as they land.

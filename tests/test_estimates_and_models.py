@@ -190,7 +190,10 @@ def test_forecast_beats_the_last_value(spark, request, which):
     assert forecast.count() > 0
 
 
-def test_cross_feed_matches_share_a_multi_word_key(spark, sf001):
+def test_cross_feed_matches_share_a_telling_key(spark, sf001):
     rows = learning.cross_feed_title_matching(spark, sf001).collect()
+    assert rows
+    pairs_by_key = Counter(r.match_key for r in rows)
     for r in rows:
-        assert len(r.match_key.split(" ")) >= 2 or re.search(r"[^\x00-ɏ\s]", r.match_key)
+        distinctive = len(r.match_key.split(" ")) >= 2 or re.search(r"[^\x00-\u024F\s]", r.match_key)
+        assert distinctive or pairs_by_key[r.match_key] == 1
