@@ -6,9 +6,8 @@ two shorten every path until each component is one star around its smallest node
 number of rounds that grows with the logarithm of the longest path, not with its length.
 
 A component may hold a third of all nodes, so a node can have very many edges. Minimums
-are combined before their shuffle, and each is checkpointed before it is joined back, so
-that both sides of the join come straight from a shuffle and adaptive execution can split
-the edges of such a node over several tasks.
+are combined before their shuffle, and an edge is a pair of numbers, which a task sorts on
+disk where memory is short.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from reelhouse.tables import ensure_checkpoint_dir
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """`edges` has (high, low); link everything above a node to the smallest node around it."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).checkpoint()
+    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
     upward = edges.join(lowest, edges["low"] == lowest["node"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
@@ -31,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and all nodes below it to the smallest of them."""
-    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).checkpoint()
+    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
     sideways = edges.join(lowest, edges["high"] == lowest["node"]).select(F.col("low").alias("high"), F.col("lowest").alias("low"))
     return (
         sideways.where("high <> low")
