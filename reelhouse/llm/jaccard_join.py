@@ -118,13 +118,14 @@ def _links(distinct_sets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     group = F.min("id").over(Window.partitionBy("n_shingles", "prefix"))
     members = prefixes.select("id", "n_shingles", "prefix", group.alias("group")).checkpoint()
     entries = members.where("id = group").select("group", "n_shingles", F.inline("prefix")).checkpoint()
+    pool = sets.join(members.select("id"), "id", "left_semi").select("id", "n_shingles", "profile", "hashes").checkpoint()
 
     hubs = entries.groupBy("shingle").agg(F.min("group").alias("hub")).checkpoint()
     to_hub = entries.join(hubs, "shingle").select(F.col("group").alias("src"), F.col("hub").alias("dst"))
     to_lead = members.select(F.col("id").alias("src"), F.col("group").alias("dst"))
-    first = _verified(to_hub.unionByName(to_lead).where("src <> dst").distinct(), sets, percent).checkpoint()
+    first = _verified(to_hub.unionByName(to_lead).where("src <> dst").distinct(), pool, percent).checkpoint()
 
-    profiles = sets.select("id", "profile").distinct()
+    profiles = pool.select("id", "profile").distinct()
     classed = _with_classes(members.select("id", "group", "n_shingles"), first).join(profiles, "id").checkpoint()
     # A group has a profile if all its members have the same.
     spans = classed.groupBy("group").agg(
@@ -153,7 +154,7 @@ def _links(distinct_sets: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         F.expr("group_b = b.group and a.class <> b.class and (group_a <> group_b or a.id < b.id)")
         & _differ_little("a", "b", percent),
     ).select(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-    return first.unionByName(_verified(rest, sets, percent))
+    return first.unionByName(_verified(rest, pool, percent))
 
 
 def similar_documents(documents: DataFrame, id_column: str, text_column: str, width: int = 5, percent: int = 80) -> DataFrame:
