@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,8 +39,10 @@ def _encoder(spec: str) -> _Encoder:
 
 
 @lru_cache(maxsize=2)
-def _decoder(spec: str) -> dict[int, bytes]:
-    return token_bytes(spec)
+def _decoder(spec: str) -> pa.Array:
+    """Every token's bytes at the place of its id."""
+    table = token_bytes(spec)
+    return pa.array([table.get(i) for i in range(max(table) + 1)], pa.binary())
 
 
 def encode(text: Column, vocabulary_file: str) -> Column:
@@ -53,7 +56,8 @@ def encode(text: Column, vocabulary_file: str) -> Column:
         offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
 
-    return token_ids(text)
+    # Spark computes a deterministic function again for every function that takes its result.
+    return token_ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary_file: str) -> Column:
@@ -66,12 +70,18 @@ def decode(ids: Column, vocabulary_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts_of(lists: pa.Array) -> pa.Array:
-        table = _decoder(spec)
-        rows = (row.as_py() for row in lists)
-        return pa.array(
-            [None if row is None else b"".join(map(table.__getitem__, row)).decode("utf-8", "replace") for row in rows],
-            pa.string(),
-        )
+        tokens = _decoder(spec).take(lists.values)
+        if tokens.null_count:
+            raise ValueError("the vocabulary lacks some of the ids")
+        # The tokens' bytes lie side by side; a text runs from its first token to the next text's.
+        starts = np.cumsum([0, *pc.binary_length(tokens).to_numpy()], dtype=np.int32)[lists.offsets.to_numpy()]
+        data = tokens.buffers()[2] or pa.py_buffer(b"")
+        rows = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts), data])
+        rows = pc.if_else(lists.is_valid(), rows, pa.scalar(None, pa.binary()))
+        try:
+            return rows.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([None if r is None else r.decode("utf-8", "replace") for r in rows.to_pylist()], pa.string())
 
     return texts_of(ids)
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from reelhouse.llm import bpe_codec, decontaminate, jobs, language_id, pseudonyms, quality, secret_scan, token_counts
 from reelhouse.llm.jaccard_join import similar_documents
-from reelhouse.llm.vocabulary import default_file
+from reelhouse.llm.vocabulary import default_file, read_spec, token_bytes
 from reelhouse.tables import read_table
 
 VOCABULARY = default_file("byte_bpe_50k.json")
@@ -151,3 +151,11 @@ def test_models_without_training_rows_and_odd_texts(spark, odd_documents):
 def test_digest_is_of_little_endian_ids(spark):
     row = spark.createDataFrame([([1, 50256],)], "ids array<int>").select(bpe_codec.ids_digest(F.col("ids")).alias("d")).first()
     assert row.d == hashlib.sha256(bytes([1, 0, 0, 0, 0x50, 0xC4, 0, 0])).hexdigest()
+
+
+def test_decoding_lists_that_no_text_gives(spark):
+    table = token_bytes(read_spec(VOCABULARY))
+    lists = [None, [], [447], [50256, 15496], [995]]
+    rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(lists)], "i int, ids array<int>").coalesce(1)
+    found = [r.t for r in rows.select("i", bpe_codec.decode(F.col("ids"), VOCABULARY).alias("t")).orderBy("i").collect()]
+    assert found == [None if ids is None else b"".join(table[i] for i in ids).decode("utf-8", "replace") for ids in lists]
