@@ -26,7 +26,13 @@ from reelhouse.schemas import (
     MOVIE_STANDARD_DDL,
     STORED_CATALOG_DDL,
 )
-from reelhouse.sinks.snapshots import read_days, replace_days_json, replace_days_parquet, require_rows
+from reelhouse.sinks.snapshots import (
+    read_days,
+    replace_days_json,
+    replace_days_parquet,
+    replace_days_without_records,
+    require_rows,
+)
 from reelhouse.tables import fresh_lake_root, read_table
 
 
@@ -88,8 +94,11 @@ def standardize_feeds(
     movies = standardize_movies(unnest_movie_results(movies_raw), keep=("snapshot_date",))
     episodes = standardize_episodes(episodes_raw)
     movie_root, episode_root = formatted_root(lake_root, MOVIE_SOURCE), formatted_root(lake_root, EPISODE_SOURCE)
-    replace_days_json(movies, movie_root)
-    replace_days_json(episodes, episode_root)
+    for records, path in ((movies, movie_root), (episodes, episode_root)):
+        if records.isEmpty():  # pages without results
+            replace_days_without_records(spark, path, [day])
+        else:
+            replace_days_json(records, path)
     back_movies = read_days(spark, movie_root, MOVIE_STANDARD_DDL + ", snapshot_date date", [day], fmt="json")
     back_episodes = read_days(spark, episode_root, EPISODE_STANDARD_DDL + ", snapshot_date date", [day], fmt="json")
     return standard_records_as_text_genres(back_movies, back_episodes)

@@ -29,7 +29,13 @@ from reelhouse.operators.combine import stack_catalog
 from reelhouse.operators.standardize import standardize_episodes, standardize_movies
 from reelhouse.schemas import EPISODE_SOURCE, MOVIE_SOURCE, STORED_CATALOG_DDL
 from reelhouse.sinks.search import search_documents
-from reelhouse.sinks.snapshots import path_exists, read_days, replace_days_json, replace_days_parquet
+from reelhouse.sinks.snapshots import (
+    path_exists,
+    read_days,
+    replace_days_json,
+    replace_days_parquet,
+    replace_days_without_records,
+)
 from reelhouse.sources import formatted as fl
 from reelhouse.sources import payloads as pl
 from reelhouse.sources import responses as rs
@@ -112,6 +118,7 @@ def build_days_from_raw(
     replace_days_parquet(coverage, zone(lake_root, "day_coverage"))
     built = sorted(r.snapshot_date for r in coverage.where("has_movies AND has_episodes").collect())
     coverage.unpersist()
+    replace_days_without_records(spark, zone(lake_root, "documents"), sorted(set(days or ()) - set(built)))
     if not built:
         return built, spark.createDataFrame([], STORED_CATALOG_DDL)
     in_built = F.col("snapshot_date").isin(built)

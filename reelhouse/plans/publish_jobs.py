@@ -24,7 +24,7 @@ from reelhouse.sinks import search
 from reelhouse.sinks.snapshots import path_exists, replace_days_parquet, require_rows
 from reelhouse.tables import ensure_checkpoint_dir, fresh_lake_root, read_table
 
-ID_BUCKETS = 64
+BUCKET_COLUMNS = ("n_buckets", "id_bucket")
 
 
 def catalog_day(catalog: DataFrame, day: dt.date) -> DataFrame:
@@ -81,28 +81,32 @@ def bulk_index_actions(
     return stored
 
 
-def merge_into_current_table(spark: SparkSession, table_path: str, incoming_state: DataFrame) -> None:
+def merge_into_current_table(spark: SparkSession, table_path: str, incoming_state: DataFrame, n_buckets: int = 64) -> None:
     """Merge a current-title state into the stored current table, by id bucket.
 
     Only buckets that receive ids are read and rewritten; ids are inserted or updated,
     never deleted. The merged buckets are checkpointed before they replace the stored
     ones, so the write never reads the files it replaces.
+
+    `n_buckets` counts when the table is made: choose it so that a bucket holds some hundred
+    MB. The table stores it as its outer partition column, and later merges keep to it.
     """
-    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS)).cast("int")
-    incoming = incoming_state.withColumn("id_bucket", bucket)
-    if path_exists(spark, table_path):
-        touched = [r.id_bucket for r in incoming.select("id_bucket").distinct().collect()]
-        stored = spark.read.parquet(table_path).where(F.col("id_bucket").isin(touched))
-        merged = mh.merge_current_state(stored.drop("id_bucket"), incoming.drop("id_bucket"))
+    exists = path_exists(spark, table_path)
+    if exists:
+        n_buckets = spark.read.parquet(table_path).select("n_buckets").first()["n_buckets"]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(n_buckets)).cast("int")
+    if exists:
+        touched = [r.id_bucket for r in incoming_state.select(bucket.alias("id_bucket")).distinct().collect()]
+        stored = spark.read.parquet(table_path).where(F.col("id_bucket").isin(touched)).drop(*BUCKET_COLUMNS)
     else:
-        merged = mh.merge_current_state(incoming.drop("id_bucket").limit(0), incoming.drop("id_bucket"))
+        stored = incoming_state.limit(0)
     ensure_checkpoint_dir(spark)
-    merged = merged.withColumn("id_bucket", bucket).checkpoint(eager=True)
-    replace_days_parquet(merged, table_path, partition_by=("id_bucket",))
+    merged = mh.merge_current_state(stored, incoming_state).withColumns({"n_buckets": F.lit(n_buckets), "id_bucket": bucket})
+    replace_days_parquet(merged.checkpoint(eager=True), table_path, partition_by=BUCKET_COLUMNS)
 
 
 def read_current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return mh.current_titles(spark.read.parquet(table_path).drop("id_bucket"))
+    return mh.current_titles(spark.read.parquet(table_path).drop(*BUCKET_COLUMNS))
 
 
 def movie_state(movie_pages: DataFrame) -> DataFrame:

@@ -40,6 +40,22 @@ def replace_days_json(df: DataFrame, path: str, partition_by: Sequence[str] = ("
     )
 
 
+def replace_days_without_records(spark: SparkSession, path: str, days: Sequence) -> None:
+    """Leave days of a JSON Lines zone without records.
+
+    The other writes replace only days that they have rows of. Here a blank line, which
+    readers skip, takes the place of a day's old records.
+    """
+    if days:
+        (
+            spark.createDataFrame([("", day) for day in days], "value string, snapshot_date date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .text(path)
+        )
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through the cluster's file system client."""
     jvm = spark.sparkContext._jvm

@@ -33,18 +33,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (JSON parsing) at least one task per core.
+    """Deal rows that are costly to parse out to as many tasks as the session asks for.
 
-    A small table of large text values can arrive as a single partition; it is spread
-    round-robin over the cluster's default parallelism. Inputs that already have that
-    many partitions (any large input) are returned unchanged, with no shuffle.
+    The setting `spark.reelhouse.parseTasks` names their number; it helps where a table is
+    stored in fewer splits than the cluster has cores. Unset, rows stay where they were read.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+    tasks = df.sparkSession.conf.get("spark.reelhouse.parseTasks", None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a table of raw JSON text (captured bodies, formatted lines), spread for parsing."""
+    """Read a table of raw JSON text (captured bodies, formatted lines), see `spread`."""
     return spread(read_table(spark, root, name))
 
 

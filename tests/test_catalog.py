@@ -106,3 +106,17 @@ def test_formatted_lines_carry_all_ten_keys(spark, odd, scratch_dir):
     for line in lines:
         assert set(json.loads(line)) == set(STANDARD_FIELDS)
     assert any(json.loads(line)["vote_count"] is None for line in lines)
+
+
+def test_standardizing_again_replaces_records_of_a_day_without_results(spark, odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from reelhouse.tables import read_table
+
+    pages, entries = read_table(spark, odd, "movie_pages"), read_table(spark, odd, "episode_entries")
+    day = catalog_jobs.latest_day_with_both_feeds(pages, entries)
+    before = catalog_jobs.standardize_feeds(spark, pages, entries, day, scratch_dir).count()
+    n_episodes = entries.where(F.col("snapshot_date") == F.lit(day)).count()
+    assert before > n_episodes
+    emptied = pages.withColumn("results", F.slice("results", 1, 0))
+    assert catalog_jobs.standardize_feeds(spark, emptied, entries, day, scratch_dir).count() == n_episodes

@@ -128,6 +128,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert (1, 2) in got and (1, 10) in got
 
 
+def test_large_groups_are_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sim, "PAIR_BLOCK", 4)
+    groups = {0: range(30), 1: range(30, 33), 2: range(40, 41)}
+    rows = spark.createDataFrame([(g, i) for g, items in groups.items() for i in items], "g int, i int")
+    found = sorted(tuple(r) for r in sim.pairs_sharing(rows, ["g"], "i").collect())
+    assert found == sorted(pair for items in groups.values() for pair in combinations(items, 2))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_entity_clusters_match_union_find(spark, request, which):
     root = request.getfixturevalue(which)

@@ -97,8 +97,11 @@ def test_merging_days_in_batches_gives_the_same_table(spark, odd, scratch_dir):
     pages = read_table(spark, odd, "movie_pages")
     days = sorted(r.snapshot_date for r in pages.select("snapshot_date").distinct().collect())
     table = f"{scratch_dir}/current"
-    for chunk in (days[len(days) // 2 :], days[: len(days) // 2], days[:3]):
-        publish_jobs.merge_into_current_table(spark, table, publish_jobs.movie_state(pages.where(pages.snapshot_date.isin(chunk))))
+    # The table keeps the number of buckets that it was made with.
+    for chunk, n_buckets in ((days[len(days) // 2 :], 5), (days[: len(days) // 2], 64), (days[:3], 3)):
+        state = publish_jobs.movie_state(pages.where(pages.snapshot_date.isin(chunk)))
+        publish_jobs.merge_into_current_table(spark, table, state, n_buckets)
+    assert [r.n_buckets for r in spark.read.parquet(table).select("n_buckets").distinct().collect()] == [5]
     assert_same_rows(publish_jobs.read_current_table(spark, table), oracle_rows(odd, "upsert_current_titles"))
 
 
@@ -195,3 +198,4 @@ def test_stream_refresh_drops_a_day_that_loses_a_feed(spark, scratch_dir):
     assert sorted(r.id for r in built.collect()) == [7, 9]
     pd.DataFrame([capture(3, "now_playing", "/p1", 2, empty)]).to_parquet(f"{landing}/feed_responses-001.parquet", index=False, coerce_timestamps="us")
     assert streams.stream_refresh_catalog(spark, landing, lake).count() == 0
+    assert spark.read.schema("document string").json(f"{lake}/documents").count() == 0

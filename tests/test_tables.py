@@ -1,17 +1,17 @@
-"""Reading tables and spreading small text tables over the cores."""
+"""Reading tables and dealing costly rows out to more tasks."""
 
 from __future__ import annotations
 
 from reelhouse.tables import read_table, spread
 
 
-def test_spread_splits_a_single_partition_and_keeps_every_row(spark, odd):
+def test_spread_deals_rows_out_only_when_asked(spark, odd):
     one = read_table(spark, odd, "feed_responses").coalesce(1)
-    spread_out = spread(one)
-    assert spread_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r.response_id for r in spread_out.collect()) == sorted(r.response_id for r in one.collect())
-
-
-def test_spread_leaves_a_well_split_input_alone(spark, odd):
-    many = read_table(spark, odd, "episode_entries").repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
+    assert spread(one) is one
+    spark.conf.set("spark.reelhouse.parseTasks", "5")
+    try:
+        dealt = spread(one)
+    finally:
+        spark.conf.unset("spark.reelhouse.parseTasks")
+    assert dealt.rdd.getNumPartitions() == 5
+    assert sorted(r.response_id for r in dealt.collect()) == sorted(r.response_id for r in one.collect())
