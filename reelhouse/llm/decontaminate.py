@@ -71,7 +71,7 @@ class _Matcher:
         for last, (length, places) in self._pieces.iter(text):
             for n, offset in places:
                 start, (item_id, item), budget = last - length + 1 - offset, self._items[n], self._budgets[n]
-                if start <= seen.get(n, -1):
+                if n in seen and start <= seen[n]:
                     continue  # another piece of a copy that is already verified
                 if text.startswith(item, max(start, 0)) and start >= 0:
                     edits, begin, end = 0, start, start + len(item)

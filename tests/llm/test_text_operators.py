@@ -74,6 +74,15 @@ def test_leaks_are_found_with_edits_and_other_writing(spark):
     assert decontaminate.find_leaks(docs.drop("item_id"), items.limit(0), "doc_id", "text").count() == 0
 
 
+def test_leaks_are_found_at_the_very_start(spark):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards boil strong tea at noon"
+    texts = [item[1:], item[4:] + " after", item.replace("quick", "quck"), f"{item[2:]} {item[1:]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(5, item)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, items, "doc_id", "text").collect()
+    assert sorted((r.doc_id, r.first_word, r.edits) for r in found) == [(0, 0, 1), (1, 0, 4), (2, 0, 1), (3, 0, 2), (3, 17, 1)]
+
+
 def test_near_copies_equal_all_pairs(spark):
     chance = random.Random(5)
     base = [f"w{chance.randint(0, 400)}" for _ in range(80)]
