@@ -9,9 +9,11 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.operators import movie_history as mh
 from reelhouse.operators import similarity as sim
+from reelhouse.operators.cross_feed import cross_feed_title_matches, title_key
 from reelhouse.plans import learning, reports
 from reelhouse.tables import read_table
 
@@ -198,10 +200,30 @@ def test_forecast_beats_the_last_value(spark, request, which):
     assert forecast.count() > 0
 
 
-def test_cross_feed_matches_share_a_telling_key(spark, sf001):
+def test_cross_feed_matches_are_all_pairs_of_one_title(spark, sf001):
     rows = learning.cross_feed_title_matching(spark, sf001).collect()
-    assert rows
-    pairs_by_key = Counter(r.match_key for r in rows)
-    for r in rows:
-        distinctive = len(r.match_key.split(" ")) >= 2 or re.search(r"[^\x00-\u024F\s]", r.match_key)
-        assert distinctive or pairs_by_key[r.match_key] == 1
+    movies = learning.current_titles_in_memory(spark, sf001, ("original_title",))
+    movies = movies.select("id", title_key(F.col("title")), title_key(F.col("original_title"))).collect()
+    shows = read_table(spark, sf001, "episode_entries").select("show.id", title_key(F.col("show.name"))).distinct().collect()
+    ids = defaultdict(set)
+    for show, key in shows:
+        ids[key].add(show)
+    expected = {(movie, show) for movie, *keys in movies for key in keys if key for show in ids[key] if show is not None}
+    assert len(rows) == len(expected) and {(r.movie_id, r.show_id) for r in rows} == expected
+    assert any(" " not in r.match_key and max(r.n_movies, r.n_shows) > 1 for r in rows)
+
+
+def test_cross_feed_evidence_ranks_pairs_of_a_common_title(spark):
+    movies = spark.createDataFrame(
+        [(1, "Future", None, "2020-01-01", "en", [3]), (2, "Future 2", "Future", None, None, None)],
+        "id long, title string, original_title string, release_date string, language string, genres array<long>",
+    )
+    entries = spark.sql(
+        "select date'2026-01-01' snapshot_date, named_struct('id', id, 'name', 'FUTURE', 'premiered', '2021-05-05', 'language', language, "
+        "'genres', array('Drama')) show from values (7L, 'English'), (8L, 'German') t(id, language)"
+    )
+    genres = spark.createDataFrame([(3, "Drama")], "genre_id long, name string")
+    rows = cross_feed_title_matches(movies, entries, genres).collect()
+    evidence = {(r.movie_id, r.show_id): r.evidence for r in rows}
+    assert evidence == {(1, 7): 3.0, (1, 8): 2.0, (2, 7): 0.5, (2, 8): 0.5}
+    assert {r.movie_id: r.matched_on for r in rows} == {1: ["title"], 2: ["original_title", "title"]}
