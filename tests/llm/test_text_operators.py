@@ -8,6 +8,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +127,18 @@ def test_secrets_by_kind(spark):
     assert kinds[5] == [] and kinds[6] == []
 
 
+def test_random_strings_are_found_beside_readable_words():
+    encoding = secret_scan._encoding(Path(default_file("byte_bpe_50k.tiktoken")).read_text())
+    chance = random.Random(7)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits, k=24)) for _ in range(200)]
+    for before in ("", "payment_provider_access_key=", "/documentation/getting/started/download/", "customer-service-department-"):
+        found = [secret_scan.secrets_in(f"see {before}{key}", encoding, 2.0) for key in keys]
+        ends = 4 + len(before) + 24
+        assert sum(any(kind == "random" and end == ends for kind, _, end in spans) for spans in found) >= 0.95 * len(keys)
+    path = "see /documentation/getting-started/2024/download_instructions/version2/part-10"
+    assert [f for f in secret_scan.secrets_in(path, encoding, 2.0) if f[0] == "random"] == []
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     texts = ["+1 (643) 555-5742, 4111111111111111", "4111-1111-1111-1111 or 4111111111111112", "10.0.0.1 and 300.1.1.1", "a@b.example a@b.example", "1980-02-29 1980-02-30", None, "", "9" * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
