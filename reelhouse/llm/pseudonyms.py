@@ -22,7 +22,21 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<![\d])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
 SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-PHONE = r"(?<![\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+# Country codes of one or two digits are listed; all others have three. "(0)" is left out when dialling from abroad.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
+DIGIT = r"(?:[ \u00A0\u202F./()-]{0,3}\d)"
+# Where the length is known, a number that follows is not taken in. Others have 8 to 15 digits in all.
+LENGTHS = rf"(?:(?<=\+1){DIGIT}{{10}}|(?<=\+3[34]|\+3[34].?\(0\)){DIGIT}{{9}}|(?<=\+44|\+44.?\(0\)){DIGIT}{{10}}|(?<=\+49|\+49.?\(0\)){DIGIT}{{6,11}}|{DIGIT}{{5,12}})"
+INTERNATIONAL = rf"(?=\+{DIGIT}{{8}}){COUNTRY}{LENGTHS}"
+# Digits without any grouping could as well be an ISBN or another number, so they are left alone.
+NATIONAL = "|".join((
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",  # (643) 555-5742
+    r"0[1-9](?:[ \u00A0\u202F.-]\d{2}){4}",  # 01 23 45 67 89
+    r"[6-9]\d{2}(?:(?:[ \u00A0-]\d{3}){2}|(?:[ \u00A0.-]\d{2}){3})|[89]\d[ \u00A0.-]\d{3}(?:[ \u00A0.-]\d{2}){2}",  # 612 345 678, 91 123 45 67
+    # 030 1234567, (030) 12345-67, 0171/1234567, 020 7946 0958
+    rf"(?={DIGIT}{{9}})(?:\(0[1-9]\d{{1,3}}\)|0[1-9]\d{{1,4}})(?: ?[/-] ?| ?)(?<!\d)(?:\d{{5,8}}(?:-\d{{1,4}})?|\d{{2,4}}(?:[ -]\d{{2,4}}){{1,3}})",
+))
+PHONE = rf"(?<!\d)(?:{INTERNATIONAL}|{NATIONAL})(?!\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d)"
 # The look-ahead dismisses most characters of a text at once.
 NUMBER = rf"(?=[\d(+])(?:{'|'.join((ADDRESS, CARD, SECURITY, PHONE, DATE))})"
@@ -130,10 +144,13 @@ def _security_number(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the ten digits after it are permuted."""
-    country = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?", 0)
-    number = value.substr(F.length(country) + 1, F.length(value))
-    return F.concat(country, _refilled(number, _permuted_digits(_digits_of(number), key, "phone")))
+    """The country code or the leading zero stays; the digits after it are permuted.
+
+    So a number is replaced alike with either of them.
+    """
+    prefix = F.regexp_extract(value, rf"^(?:{COUNTRY}|\(?0)", 0)
+    number = value.substr(F.length(prefix) + 1, F.length(value))
+    return F.concat(prefix, _refilled(number, _permuted_digits(_digits_of(number), key, "phone")))
 
 
 def _date(value: Column, key: str) -> Column:

@@ -153,6 +153,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pairs.distinct().count() == 60
 
 
+def test_phone_numbers_of_several_countries(spark):
+    numbers = [
+        "+49 30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "+15551234567", "+44 (0)20 7946 0958", "+351 21 123 4567",
+        "+91 98765 43210", "030 1234567", "(030) 12345-67", "0171/1234567", "020 7946 0958", "07700 900123", "01 23 45 67 89", "01.23.45.67.89",
+        "612 345 678", "612 34 56 78", "91 123 45 67", "(643) 555-5742",
+    ]
+    others = ["+1 000 000", "+0100", "0306406152", "12 345 678", "2024 2025", "1.234.567", "+1234567890123456"]
+    docs = spark.createDataFrame(list(enumerate(f"call {n}, 2024" for n in numbers + others)), "i int, text string")
+    new = [r.t[5:-6] for r in docs.select("i", pseudonyms.pseudonymized(F.col("text"), "key").alias("t")).orderBy("i").collect()]
+    for before, after in zip(numbers, new):
+        assert after != before and re.sub(r"\d", "0", after) == re.sub(r"\d", "0", before)
+        assert after.startswith(before.split(" ")[0] if re.match(r"\+\d+ ", before) else before[0] if before[0] in "+0(" else "")
+    assert new[len(numbers) :] == others
+    digits = {n: re.sub(r"\D", "", a) for n, a in zip(numbers, new)}
+    assert digits["+44 20 7946 0958"][2:] == digits["020 7946 0958"][1:] == digits["+44 (0)20 7946 0958"][3:]
+
+
 def test_language_and_quality_on_held_out_documents(spark, sf001):
     documents = {r.doc_id: r for r in read_table(spark, sf001, "documents").collect()}
     found = jobs.identify_languages(spark, sf001).collect()
