@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import language_id
 from reelhouse.llm.bpe_codec import encode
-from reelhouse.llm.decontaminate import find_leaks
+from reelhouse.llm.decontaminate import LEAST_CHARACTERS, find_leaks, plain
 from reelhouse.llm.jaccard_join import similar_documents
 from reelhouse.llm.jobs import BYTE_BPE, PSEUDONYM_KEY
 from reelhouse.llm.pseudonyms import pseudonymized
@@ -40,8 +40,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, small edits included."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"), "doc_id", "text")
+    """Drop documents that hold a benchmark item, small edits included.
+
+    Short items are ordinary phrases too, so a document that holds one stays.
+    """
+    telling = read_table(spark, sf_dir, "benchmark").where(F.length(plain(F.col("text"))) >= LEAST_CHARACTERS)
+    leaks = find_leaks(docs, telling, "doc_id", "text")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
 
 

@@ -85,6 +85,13 @@ def test_leaks_are_found_at_the_very_start(spark):
     assert sorted((r.doc_id, r.first_word, r.edits) for r in found) == [(0, 0, 1), (1, 0, 4), (2, 0, 1), (3, 0, 2), (3, 17, 1)]
 
 
+def test_short_items_match_whole_words_only(spark):
+    docs = spark.createDataFrame([(0, "So: who wrote Hamlet? Who wrote Hamlet"), (1, "who wrote hamlets"), (2, "who wrot hamlet")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "Who wrote Hamlet?"), (6, "?!")], "item_id long, text string")
+    found = decontaminate.find_leaks(docs, items, "doc_id", "text").collect()
+    assert sorted(tuple(r) for r in found) == [(0, 5, 1, 3, 0), (0, 5, 4, 3, 0)]
+
+
 def test_near_copies_equal_all_pairs(spark):
     chance = random.Random(5)
     base = [f"w{chance.randint(0, 400)}" for _ in range(80)]
