@@ -1,6 +1,6 @@
 """Prepare a training corpus: every stage reads what the one before it kept.
 
-1. Documents whose language can't be told go.
+1. Documents whose language can't be told go: those without letters.
 2. One document of each class of near copies stays.
 3. Documents that hold a benchmark item go.
 4. Personal data is replaced with pseudonyms.
@@ -29,6 +29,8 @@ from reelhouse.tables import fresh_lake_root, read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language. The model learns from the labels of the corpus itself."""
     model = language_id.fit(docs, "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.identified(F.col("text"), model)["language"] != language_id.UNKNOWN)
 
 
