@@ -26,6 +26,11 @@ from reelhouse.llm.vocabulary import default_file
 from reelhouse.tables import fresh_lake_root, read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents may lack an id or share one while their texts differ, so `row_key` stands for both."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language. The model learns from the labels of the corpus itself."""
     model = language_id.fit(docs, "doc_id", "text", "lang")
@@ -36,9 +41,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of documents that are at least 80 percent alike, keep the smallest id."""
-    classes = similar_documents(docs, "doc_id", "text", width=5, percent=80)
-    others = classes.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    keyed = _keyed(docs)
+    classes = similar_documents(keyed, "row_key", "text", width=5, percent=80).select("row_key", "component_id")
+    # Any id comes before a missing one.
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("doc_id", "row_key").join(classes, "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id"]).select(docs.columns)
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +55,9 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Short items are ordinary phrases too, so a document that holds one stays.
     """
     telling = read_table(spark, sf_dir, "benchmark").where(F.length(plain(F.col("text"))) >= LEAST_CHARACTERS)
-    leaks = find_leaks(docs, telling, "doc_id", "text")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = _keyed(docs)
+    leaks = find_leaks(keyed, telling, "row_key", "text")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from reelhouse.tables import read_table
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
@@ -10,3 +11,15 @@ DOCUMENTS = "doc_id long, text string, lang string"
 def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(1, "good morning", None), (2, "汉字", None), (3, "12 --", None), (4, None, None), (5, "", None)], DOCUMENTS)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
+def test_rows_without_an_id_or_with_a_repeated_one(spark, sf001):
+    item = max((r.text for r in read_table(spark, sf001, "benchmark").collect() if r.text), key=len)
+    one, two, three, four = ("alpha beta gamma delta epsilon zeta", "one two three four five six", "red green blue black white grey", "north east south west up down")
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, four), (None, two), (None, item), (4, item), (4, "left and right and left again")]
+    docs = spark.createDataFrame([(*row, "en") for row in rows], DOCUMENTS)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, sf001).localCheckpoint()
+    clean = {(1, one), (2, two), (3, three), (None, four), (4, rows[-1][1])}
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, clean | {(4, item)}))
+    found = {(r.doc_id, r.text) for r in corpus_pipeline.drop_leaked_benchmarks(spark, docs, sf001).collect()}
+    assert found == set(rows) - {(None, item), (4, item)}
