@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import bpe_codec, language_id, quality, token_counts, warc
+from reelhouse.llm import bpe_codec, language_id, merkle_manifest, quality, token_counts, virtual_slots, warc
 from reelhouse.llm.decontaminate import find_leaks
 from reelhouse.llm.jaccard_join import similar_documents
+from reelhouse.llm.product_codes import compress
 from reelhouse.llm.pseudonyms import pseudonymized
 from reelhouse.llm.secret_scan import PATTERN_KINDS, find_secrets
 from reelhouse.llm.vector_graph import nearest
 from reelhouse.llm.vocabulary import default_file
-from reelhouse.tables import fresh_lake_root, read_table
+from reelhouse.tables import ensure_checkpoint_dir, fresh_lake_root, read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 512
+N_SHARDS = 16
 # Keep the key of a real corpus secret, and the same for all its parts.
 PSEUDONYM_KEY = "reelhouse"
 
@@ -122,3 +126,53 @@ def archive_and_read_pages(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         F.when(F.col("refers_to").isNotNull(), page_of("refers_to")).alias("refers_to"),
     )
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code of 16 codebook indexes, its error, and the summed error of its label."""
+    codes, codebooks = compress(read_table(spark, root, "embeddings"), "vec_id", "embedding", "label")
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = codes.checkpoint()
+    by_label = codes.groupBy(F.col("kept").alias("label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("kept").eqNullSafe(F.col("label"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes, by a map stored in the shared work area."""
+    ensure_checkpoint_dir(spark)
+    sized = read_table(spark, root, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
+        virtual_slots.slot_of(F.col("doc_id")).alias("virtual_slot"),
+    ).checkpoint()
+    lake = fresh_lake_root(spark, "shards")
+    plan = virtual_slots.plan_shards(virtual_slots.slot_loads(sized, "virtual_slot", "size"), N_SHARDS)
+    virtual_slots.store_map(spark, lake, plan, version=1)
+    placed = virtual_slots.in_shards(sized, "virtual_slot", ["doc_id", "text_crc32", "size"], virtual_slots.read_map(spark, lake, version=1))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+        F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot",
+    )
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof in a Merkle tree by source, and whether its text without line breaks still passes.
+
+    The line breaks are taken out of about half the documents, told by a checksum of their id.
+    """
+    documents = read_table(spark, root, "documents")
+
+    def digest(text):
+        return merkle_manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = documents.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(altered).alias("altered_leaf"))
+    proven = merkle_manifest.with_proofs(leaves, "source", "doc_id", "leaf")
+    checked = proven.withColumn("folded_root", merkle_manifest.folded(F.col("altered_leaf"), F.col("proof")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", merkle_manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
