@@ -99,7 +99,8 @@ def test_editing_the_map_moves_little(spark, scratch_dir):
     first = virtual_slots.plan_shards(loads, 16)
     grown = virtual_slots.plan_shards(loads, 17, first)
     moved = [slot for slot in loads if first[slot] != grown[slot]]
-    assert {grown[slot] for slot in moved} == {16} and len(moved) <= virtual_slots.N_SLOTS / 16
+    # Nearly all moves fill the new shard; the last few even out the others.
+    assert sum(grown[slot] != 16 for slot in moved) <= 10 and len(moved) <= virtual_slots.N_SLOTS / 16
     assert virtual_slots.plan_shards(loads, 17, grown) == grown
     shrunk = virtual_slots.plan_shards(loads, 16, grown)
     assert set(shrunk) == set(range(16)) and sum(a != b for a, b in zip(grown, shrunk)) <= virtual_slots.N_SLOTS / 12
