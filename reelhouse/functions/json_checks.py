@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reader options: only standard JSON is accepted (no single quotes, no NaN literals).
@@ -60,6 +60,24 @@ def is_single_document(text: Column, kinds: str = "{[") -> Column:
     return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == marker) & shape, F.lit(False))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let VARIANT hold objects that repeat a key, the last value counting, as in the struct reader."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def with_quoted_marked(document: Column, elements: Column, variants: Column) -> Column:
+    """Array elements read as text, with an opening quote before those that are text themselves.
+
+    Read as text, the elements `{...}` and `"{...}"` look the same. `variants` holds the same
+    elements as VARIANT, which know their type. They are only looked at where the document
+    has a quote in front of a brace, which is rare. Needs `allow_repeated_keys`.
+    """
+    marked = F.zip_with(
+        elements, variants, lambda e, v: F.when(e.startswith("{") & (json_kind(v) == "STRING"), F.concat(F.lit('"'), e)).otherwise(e)
+    )
+    return F.when(document.rlike(r'"(\{|\\u007[bB])'), marked).otherwise(elements)
+
+
 def json_kind(leaf: Column) -> Column:
     """The JSON type of a VARIANT leaf; null when the field is absent."""
     return F.schema_of_variant(leaf)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.schemas import EPISODE_SOURCE, MOVIE_SOURCE, STORED_CATALOG_DDL
 from reelhouse.sinks import search
-from reelhouse.operators.standardize import standardize_episodes, standardize_movies, unnest_movie_results
+from reelhouse.operators.standardize import standardize_movies, unnest_movie_results
 from reelhouse.sinks.snapshots import read_days, replace_days_json, require_rows
 from reelhouse.sources import files
 from reelhouse.sources import responses as rs
@@ -42,13 +42,11 @@ def scan_episode_array(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_json_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Both feeds' standard records stored as formatted JSON Lines, read back with an
-    inferred schema (as a converter does when it is given no schema)."""
+    """Standard movie records stored as formatted JSON Lines, read back with an inferred
+    schema (as a converter does when it is given no schema)."""
     lake_root = fresh_lake_root(spark, "inferred")
     movies = standardize_movies(unnest_movie_results(read_table(spark, root, "movie_pages")), keep=("snapshot_date",))
-    episodes = standardize_episodes(read_table(spark, root, "episode_entries"))
     replace_days_json(movies, f"{lake_root}/formatted/{MOVIE_SOURCE}")
-    replace_days_json(episodes, f"{lake_root}/formatted/{EPISODE_SOURCE}")
     return files.read_json_inferred(spark, f"{lake_root}/formatted/{MOVIE_SOURCE}")
 
 
@@ -65,7 +63,7 @@ def read_stored_day(spark: SparkSession, path: str, day: dt.date) -> DataFrame:
 
 
 def sink_search_bulk(spark: SparkSession, root: str, batch_size: int = 500) -> DataFrame:
-    """Bulk request bodies of every stored catalog day, written as NDJSON files by day."""
+    """Bulk request bodies of every stored catalog day, stored by day for delivery."""
     out = f"{fresh_lake_root(spark, 'bulk-files')}/bulk"
     docs = search.search_documents(read_table(spark, root, "catalog_history"))
     bodies = search.bulk_bodies(docs, batch_size=batch_size)

@@ -8,19 +8,21 @@ Zone layout below a lake root:
     rejects/payloads             rejected envelopes, arrays and elements
     raw/                         kept payloads, by source and snapshot_date
     formatted/<source>/          standard records as JSON Lines, by snapshot_date
-    parquet/                     standard records as Parquet, by source and snapshot_date
+    parquet/<source>/            standard records as Parquet, by snapshot_date
     catalog/                     catalog rows, by snapshot_date
     documents/                   search documents, by snapshot_date
     day_coverage                 per day, which feeds are present; days missing one are skipped
 
 Each stage writes its zone and the next stage reads it back, so a failure restarts from
-the last stored zone and no lineage grows across stages.
+the last stored zone and no lineage grows across stages. All zones but `classified` and `raw`
+keep versions of their days (see `sinks/day_versions`): a refresh replaces every day that it
+was asked for, also with nothing. Read them with `read_current`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,28 +30,38 @@ from pyspark.sql import functions as F
 from reelhouse.operators.combine import stack_catalog
 from reelhouse.operators.standardize import standardize_episodes, standardize_movies
 from reelhouse.schemas import EPISODE_SOURCE, MOVIE_SOURCE, STORED_CATALOG_DDL
+from reelhouse.sinks.day_versions import read_current, store_days
 from reelhouse.sinks.search import search_documents
-from reelhouse.sinks.snapshots import (
-    path_exists,
-    read_days,
-    replace_days_json,
-    replace_days_parquet,
-    replace_days_without_records,
-)
+from reelhouse.sinks.snapshots import path_exists, read_days, replace_days_parquet
 from reelhouse.sources import formatted as fl
 from reelhouse.sources import payloads as pl
 from reelhouse.sources import responses as rs
 from reelhouse.tables import fresh_lake_root, read_text_table
 
 
+CONVERTED_DDL = (
+    "title string, release_date string, overview string, popularity double, vote_average double, vote_count bigint, "
+    "image string, language string, genres array<string>, id bigint, source string, snapshot_date date"
+)
+COVERAGE_DDL = "snapshot_date date, has_movies boolean, has_episodes boolean"
+
+
 def zone(lake_root: str, *parts: str) -> str:
     return "/".join([lake_root.rstrip("/"), *parts])
 
 
-def ingest_responses(spark: SparkSession, responses: DataFrame, lake_root: str) -> DataFrame:
+def _days_of(df: DataFrame) -> list[dt.date]:
+    """The snapshot days of a table, bounded by the calendar."""
+    return sorted(r.snapshot_date for r in df.select("snapshot_date").distinct().collect())
+
+
+def ingest_responses(
+    spark: SparkSession, responses: DataFrame, lake_root: str, days: Sequence[dt.date] | None = None
+) -> DataFrame:
     """Classify every capture; store the classification, the rejects with their body and
     reason, and per-day counts. Bodies are checked once: the classification is stored
-    first and the other two tables are derived from it."""
+    first and the other two tables are derived from it. `days` are the days whose rejects and
+    counts are replaced, by default those that have captures."""
     checked = rs.with_reason(responses)
     classified_path = zone(lake_root, "classified")
     checked.select(
@@ -57,16 +69,16 @@ def ingest_responses(spark: SparkSession, responses: DataFrame, lake_root: str)
         F.col("_reason").isNull().alias("accepted"), F.col("_reason").alias("reason"),
     ).write.mode("overwrite").parquet(classified_path)
     stored = spark.read.parquet(classified_path)
-    # Other days' rejects and counts stay.
-    replace_days_parquet(stored.where(~F.col("accepted")).drop("accepted"), zone(lake_root, "rejects", "responses"))
-    replace_days_parquet(rs.capture_counts(stored), zone(lake_root, "capture_counts"))
+    days = _days_of(stored) if days is None else days
+    store_days(stored.where(~F.col("accepted")).drop("accepted"), zone(lake_root, "rejects", "responses"), days)
+    store_days(rs.capture_counts(stored), zone(lake_root, "capture_counts"), days)
     return stored.select("response_id", "source", "snapshot_date", "request", "fetched_at", "accepted", "reason")
 
 
-def parse_raw_zone(raw: DataFrame, persist: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_raw_zone(raw: DataFrame, keep: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Raw movie rows, raw episode rows and the rejects of both parsers."""
-    movies, movie_rejects = pl.parse_movie_envelopes(raw.where(F.col("source") == MOVIE_SOURCE), persist)
-    episodes, episode_rejects = pl.parse_episode_arrays(raw.where(F.col("source") == EPISODE_SOURCE), persist)
+    movies, movie_rejects = pl.parse_movie_envelopes(raw.where(F.col("source") == MOVIE_SOURCE), keep)
+    episodes, episode_rejects = pl.parse_episode_arrays(raw.where(F.col("source") == EPISODE_SOURCE), keep)
     return movies, episodes, movie_rejects.unionByName(episode_rejects)
 
 
@@ -97,89 +109,59 @@ def convert_formatted(spark: SparkSession, lines: DataFrame, parquet_root: str)
 
 
 def build_days_from_raw(
-    spark: SparkSession, movies: DataFrame, episodes: DataFrame, lake_root: str, days: Sequence[dt.date] | None = None
+    spark: SparkSession, movies: DataFrame, episodes: DataFrame, lake_root: str, days: Iterable[dt.date]
 ) -> tuple[list[dt.date], DataFrame]:
-    """Standardize, format, convert and combine every day with both feeds.
+    """Standardize, format, convert and combine those of `days` that have both feeds.
 
-    Returns the built days and the stored catalog rows of those days.
+    The other days are left without records, coverage aside. Returns the built days and the
+    stored catalog rows of those days.
     """
-    movie_days = movies.select("snapshot_date").distinct().withColumn("m", F.lit(True))
-    episode_days = episodes.select("snapshot_date").distinct().withColumn("e", F.lit(True))
-    coverage = movie_days.join(episode_days, "snapshot_date", "full_outer").select(
-        "snapshot_date",
-        F.coalesce("m", F.lit(False)).alias("has_movies"),
-        F.coalesce("e", F.lit(False)).alias("has_episodes"),
-    )
-    if days is not None:
-        # A day that lost all its rows gets an entry as well; its stored catalog is then no longer read.
-        wanted = spark.createDataFrame([(day,) for day in days], "snapshot_date date")
-        coverage = wanted.join(coverage, "snapshot_date", "left").fillna(False)
-    coverage = coverage.cache()
-    replace_days_parquet(coverage, zone(lake_root, "day_coverage"))
-    built = sorted(r.snapshot_date for r in coverage.where("has_movies AND has_episodes").collect())
-    coverage.unpersist()
-    replace_days_without_records(spark, zone(lake_root, "documents"), sorted(set(days or ()) - set(built)))
-    if not built:
-        return built, spark.createDataFrame([], STORED_CATALOG_DDL)
+    with_movies, with_episodes = set(_days_of(movies)), set(_days_of(episodes))
+    coverage = [(day, day in with_movies, day in with_episodes) for day in sorted(set(days))]
+    store_days(spark.createDataFrame(coverage, COVERAGE_DDL), zone(lake_root, "day_coverage"), days)
+    built = [day for day, has_movies, has_episodes in coverage if has_movies and has_episodes]
     in_built = F.col("snapshot_date").isin(built)
 
-    movie_records = standardize_movies(movies.where(in_built), keep=("snapshot_date",))
-    episode_records = standardize_episodes(episodes.where(in_built))
-    replace_days_json(movie_records, zone(lake_root, "formatted", MOVIE_SOURCE))
-    replace_days_json(episode_records, zone(lake_root, "formatted", EPISODE_SOURCE))
-
-    for source in (MOVIE_SOURCE, EPISODE_SOURCE):
-        text = spark.read.text(zone(lake_root, "formatted", source)).where(in_built)
+    records = {
+        MOVIE_SOURCE: standardize_movies(movies.where(in_built), keep=("snapshot_date",)),
+        EPISODE_SOURCE: standardize_episodes(episodes.where(in_built)),
+    }
+    converted = {}
+    for source, standard in records.items():
+        formatted, parquet = zone(lake_root, "formatted", source), zone(lake_root, "parquet", source)
+        store_days(standard, formatted, days, fmt="json")
+        text = read_current(spark, formatted, "value string, snapshot_date date", built, fmt="text")
         lines = text.select(F.lit(source).alias("source"), "snapshot_date", F.col("value").alias("line"))
-        convert_formatted(spark, lines, zone(lake_root, "parquet"))
-
-    parquet = read_days(
-        spark,
-        zone(lake_root, "parquet"),
-        ", ".join(f"{c} {t}" for c, t in _converted_types()) + ", source string, snapshot_date date",
-        built,
-    )
-    catalog = stack_catalog(
-        parquet.where(F.col("source") == MOVIE_SOURCE), parquet.where(F.col("source") == EPISODE_SOURCE)
-    )
-    replace_days_parquet(catalog, zone(lake_root, "catalog"))
-    stored = read_days(spark, zone(lake_root, "catalog"), STORED_CATALOG_DDL, built)
-    replace_days_json(search_documents(stored), zone(lake_root, "documents"))
+        store_days(fl.valid_records(fl.classify_lines(lines)), parquet, days)
+        converted[source] = read_current(spark, parquet, CONVERTED_DDL, built)
+    store_days(stack_catalog(converted[MOVIE_SOURCE], converted[EPISODE_SOURCE]), zone(lake_root, "catalog"), days)
+    stored = read_current(spark, zone(lake_root, "catalog"), STORED_CATALOG_DDL, built)
+    store_days(search_documents(stored), zone(lake_root, "documents"), days, fmt="json")
     return built, stored
 
 
-def _converted_types():
-    return [
-        ("title", "string"),
-        ("release_date", "string"),
-        ("overview", "string"),
-        ("popularity", "double"),
-        ("vote_average", "double"),
-        ("vote_count", "bigint"),
-        ("image", "string"),
-        ("language", "string"),
-        ("genres", "array<string>"),
-        ("id", "bigint"),
-    ]
-
-
 def refresh_catalog(
     spark: SparkSession, responses: DataFrame, lake_root: str, days: Sequence[dt.date] | None = None
 ) -> DataFrame:
     """From captured responses to the stored catalog and documents of every day with both feeds.
 
-    `days` limits the run to some snapshot days; by default every captured day is used.
-    The date never comes from the clock.
+    `days` limits the run to some snapshot days; by default every day is rebuilt that has captures
+    now or payloads from earlier. The date never comes from the clock.
     """
     if days is not None:
         responses = responses.where(F.col("snapshot_date").isin(list(days)))
-    classified = ingest_responses(spark, responses, lake_root)
+    ingest_responses(spark, responses, lake_root, days)
     with_bodies = spark.read.parquet(zone(lake_root, "classified"))
     raw = rs.land_raw_snapshots(spark, with_bodies, zone(lake_root, "raw"))
-    if days is not None:
-        raw = raw.where(F.col("snapshot_date").isin(list(days)))
-    movies, episodes, rejects = parse_raw_zone(raw, persist=True)
-    replace_days_parquet(rejects, zone(lake_root, "rejects", "payloads"))
+    if days is None:
+        days = {*_days_of(with_bodies), *_days_of(raw)}
+    return rebuild_days(spark, raw.where(F.col("snapshot_date").isin(list(days))), lake_root, days)
+
+
+def rebuild_days(spark: SparkSession, raw: DataFrame, lake_root: str, days: Iterable[dt.date]) -> DataFrame:
+    """Replace everything stored about `days` by what their raw payloads give; returns the catalog rows."""
+    movies, episodes, rejects = parse_raw_zone(raw, keep=True)
+    store_days(rejects, zone(lake_root, "rejects", "payloads"), days)
     _, stored = build_days_from_raw(spark, movies, episodes, lake_root, days)
     return stored
 
@@ -203,14 +185,14 @@ def _kept_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def run_parse_movie_envelopes(spark: SparkSession, root: str) -> DataFrame:
     payloads = _kept_payloads(spark, root).where(F.col("source") == MOVIE_SOURCE)
-    movies, rejects = pl.parse_movie_envelopes(payloads, persist=True)
+    movies, rejects = pl.parse_movie_envelopes(payloads, keep=True)
     rejects.write.mode("overwrite").parquet(zone(fresh_lake_root(spark, "parse-movies"), "rejects"))
     return movies
 
 
 def run_parse_episode_arrays(spark: SparkSession, root: str) -> DataFrame:
     payloads = _kept_payloads(spark, root).where(F.col("source") == EPISODE_SOURCE)
-    episodes, rejects = pl.parse_episode_arrays(payloads, persist=True)
+    episodes, rejects = pl.parse_episode_arrays(payloads, keep=True)
     rejects.write.mode("overwrite").parquet(zone(fresh_lake_root(spark, "parse-episodes"), "rejects"))
     return episodes
 
@@ -232,12 +214,9 @@ def run_convert_formatted_to_parquet(
     valid, counts = convert_formatted(spark, lines, parquet_root)
     line_counts = spark.createDataFrame([(source, day, *c) for c in counts.items()], "source string, snapshot_date date, status string, n_lines long")
     line_counts.write.parquet(zone(lake_root, "line_counts"))
-    schema = ", ".join(f"{c} {t}" for c, t in _converted_types()) + ", source string, snapshot_date date"
-    from reelhouse.sinks.snapshots import path_exists
-
     if not path_exists(spark, parquet_root):
         return valid.select(*fl.CONVERTED_COLUMNS)
-    stored = read_days(spark, parquet_root, schema, [day]).where(F.col("source") == source)
+    stored = read_days(spark, parquet_root, CONVERTED_DDL, [day]).where(F.col("source") == source)
     return stored.select(*fl.CONVERTED_COLUMNS)
 
 
@@ -264,21 +243,13 @@ def run_refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def skipped_days(spark: SparkSession, lake_root: str) -> DataFrame:
     """Days that were not built because one feed had no rows."""
-    coverage = spark.read.parquet(zone(lake_root, "day_coverage"))
+    coverage = read_current(spark, zone(lake_root, "day_coverage"), COVERAGE_DDL)
     return coverage.where(~(F.col("has_movies") & F.col("has_episodes")))
 
 
 def read_built_catalog(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The stored catalog, restricted to days whose latest build had both feeds.
-
-    A day that loses a feed after it was built (a later capture replaced its only movie
-    or schedule payload) keeps its old partition on storage; the coverage table, rewritten
-    at every build, tells readers to leave it out. The day list is bounded by the calendar.
-    """
-    if not path_exists(spark, zone(lake_root, "catalog")):
-        return spark.createDataFrame([], STORED_CATALOG_DDL)
-    built = [r.snapshot_date for r in spark.read.parquet(zone(lake_root, "day_coverage")).where("has_movies AND has_episodes").collect()]
-    return read_days(spark, zone(lake_root, "catalog"), STORED_CATALOG_DDL, built)
+    """The stored catalog of every day that had both feeds when it was last built."""
+    return read_current(spark, zone(lake_root, "catalog"), STORED_CATALOG_DDL)
 
 
 def rejects_by_reason(classified: DataFrame, payload_rejects: DataFrame) -> DataFrame:
@@ -300,5 +271,5 @@ def rejects_by_reason(classified: DataFrame, payload_rejects: DataFrame) -> Data
 def run_rejects_by_reason_per_day(spark: SparkSession, root: str) -> DataFrame:
     """What kind of damage each feed day carries, before the day is rebuilt."""
     classified = rs.classify_responses(read_text_table(spark, root, "feed_responses"), keep_body=True).persist()
-    _, _, payload_rejects = parse_raw_zone(rs.latest_accepted_payloads(classified), persist=True)
+    _, _, payload_rejects = parse_raw_zone(rs.latest_accepted_payloads(classified), keep=True)
     return rejects_by_reason(classified, payload_rejects)

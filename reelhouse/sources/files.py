@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.json_checks import STRICT_JSON_OPTIONS
+from reelhouse.functions.json_checks import STRICT_JSON_OPTIONS, allow_repeated_keys, with_quoted_marked
 from reelhouse.schemas import RAW_MOVIE_DDL, SHOW_DDL
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -57,7 +57,9 @@ def read_episode_arrays(spark: SparkSession, path: str, multi_line: bool = False
     such record.
     """
     text = spark.read.option("wholetext", str(multi_line).lower()).text(path)
-    items = F.from_json("value", "array<string>", STRICT_JSON_OPTIONS)
+    allow_repeated_keys(spark)
+    variants = F.from_json("value", "array<variant>", STRICT_JSON_OPTIONS)
+    items = with_quoted_marked(F.col("value"), F.from_json("value", "array<string>", STRICT_JSON_OPTIONS), variants)
     folders = [c for c in text.columns if c != "value"]
     elements = text.select(*folders, F.explode(F.coalesce(items, F.array("value"))).alias("text"))
     options = {**STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_COLUMN}

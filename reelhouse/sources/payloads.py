@@ -8,12 +8,12 @@ type. Rejected envelopes and elements are returned with their request and positi
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.json_checks import (
     STRICT_JSON_OPTIONS,
+    allow_repeated_keys,
     fields_conform,
     is_integer_leaf,
     is_number_leaf,
@@ -23,8 +23,10 @@ from reelhouse.functions.json_checks import (
     trim_json_space,
     variant_struct_ddl,
     with_parsed,
+    with_quoted_marked,
 )
 from reelhouse.schemas import RAW_MOVIE_FIELDS
+from reelhouse.tables import ensure_checkpoint_dir
 
 _CORRUPT = "_corrupt_record"
 _PARSE_OPTIONS = {**STRICT_JSON_OPTIONS, "columnNameOfCorruptRecord": _CORRUPT}
@@ -66,34 +68,24 @@ def _element_rows(df: DataFrame, elements) -> DataFrame:
     )
 
 
-def _keep(df: DataFrame, persist: bool) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
-
-
-def _requoted(payload, elements):
-    """Put the opening quote back on elements that are strings holding an object.
-
-    As array elements read as text, `{...}` and `"{...}"` look the same. The second form
-    puts `"{` into the payload, which is rare, so only such payloads are looked through.
-    """
-    written = F.transform(elements, lambda e: F.when(
-        e.startswith("{") & payload.contains(F.regexp_replace(F.to_json(F.array(e)), r"^\[|\]$", "")), F.concat(F.lit('"'), e)
-    ).otherwise(e))
-    return F.when(payload.contains('"{'), written).otherwise(elements)
+def _kept(df: DataFrame, keep: bool) -> DataFrame:
+    if keep:
+        ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint() if keep else df
 
 
 def _is_object_text(text):
     return text.isNotNull() & (F.substring(text, 1, 1) == "{")
 
 
-def parse_movie_envelopes(payloads: DataFrame, persist: bool = False) -> tuple[DataFrame, DataFrame]:
+def parse_movie_envelopes(payloads: DataFrame, keep: bool = False) -> tuple[DataFrame, DataFrame]:
     """Raw movie rows, one per element of each envelope's `results`, and the rejects.
 
     An envelope without a `results` array is rejected whole; an element is rejected when
     it is not an object or a present field has the wrong JSON type (quoted numbers,
     fractions in id or vote_count, genre_ids not integers, and so on). Integers are
-    accepted for double fields. With `persist`, the checked elements are kept (memory and
-    disk) so that a job reading both outputs parses every payload once.
+    accepted for double fields. With `keep`, the checked elements are stored in the
+    checkpoint folder, so that a job reading both outputs parses every payload once.
     """
     envelopes = with_parsed(
         payloads.select("snapshot_date", "request", "payload"),
@@ -105,13 +97,14 @@ def parse_movie_envelopes(payloads: DataFrame, persist: bool = False) -> tuple[D
     )
     bad_envelopes = _rejects(envelopes.where(~envelope_ok), "now_playing", F.lit(None), F.lit(NO_RESULTS), F.col("payload"))
 
-    elements = with_parsed(
-        _element_rows(envelopes.where(envelope_ok), _requoted(F.col("payload"), F.col("env.results"))), "m", F.from_json("text", MOVIE_ELEMENT_DDL, _PARSE_OPTIONS)
-    )
+    allow_repeated_keys(payloads.sparkSession)
+    variants = F.from_json("payload", "results array<variant>", STRICT_JSON_OPTIONS)["results"]
+    texts = with_quoted_marked(F.col("payload"), F.col("env.results"), variants)
+    elements = with_parsed(_element_rows(envelopes.where(envelope_ok), texts), "m", F.from_json("text", MOVIE_ELEMENT_DDL, _PARSE_OPTIONS))
     is_object = _is_object_text(F.col("text")) & F.col("m").isNotNull() & F.col(f"m.{_CORRUPT}").isNull()
     typed_ok = fields_conform(F.col("m"), RAW_MOVIE_FIELDS)
     reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~typed_ok, F.lit(BAD_FIELD_TYPE))
-    checked = _keep(elements.withColumn("reason", reason), persist)
+    checked = _kept(elements.withColumn("reason", reason), keep)
 
     movies = checked.where(F.col("reason").isNull()).select(
         "snapshot_date",
@@ -140,13 +133,13 @@ def _episode_checks(e):
     )
 
 
-def parse_episode_arrays(payloads: DataFrame, persist: bool = False) -> tuple[DataFrame, DataFrame]:
+def parse_episode_arrays(payloads: DataFrame, keep: bool = False) -> tuple[DataFrame, DataFrame]:
     """Raw episode rows, one per element of each top-level array payload, and the rejects.
 
     A payload that is not an array is rejected whole. An element is rejected when it is
     not an object, when show, rating or image is present but not an object, or when a
-    field has the wrong JSON type. Missing or null objects give null leaves. `persist`
-    keeps the checked elements, as for movie envelopes.
+    field has the wrong JSON type. Missing or null objects give null leaves. `keep`
+    stores the checked elements, as for movie envelopes.
     """
     arrays = with_parsed(
         payloads.select("snapshot_date", "request", "payload"),
@@ -156,12 +149,13 @@ def parse_episode_arrays(payloads: DataFrame, persist: bool = False) -> tuple[Da
     array_ok = _starts_with(F.col("payload"), "[") & F.col("items").isNotNull()
     bad_arrays = _rejects(arrays.where(~array_ok), "schedule", F.lit(None), F.lit(NOT_ARRAY), F.col("payload"))
 
-    elements = with_parsed(
-        _element_rows(arrays.where(array_ok), _requoted(F.col("payload"), F.col("items"))), "e", F.from_json("text", EPISODE_ELEMENT_DDL, _PARSE_OPTIONS)
-    )
+    allow_repeated_keys(payloads.sparkSession)
+    variants = F.from_json("payload", "array<variant>", STRICT_JSON_OPTIONS)
+    texts = with_quoted_marked(F.col("payload"), F.col("items"), variants)
+    elements = with_parsed(_element_rows(arrays.where(array_ok), texts), "e", F.from_json("text", EPISODE_ELEMENT_DDL, _PARSE_OPTIONS))
     is_object = _is_object_text(F.col("text")) & F.col("e").isNotNull() & F.col(f"e.{_CORRUPT}").isNull()
     reason = F.when(~is_object, F.lit(NOT_OBJECT)).when(~_episode_checks(F.col("e")), F.lit(BAD_FIELD_TYPE))
-    checked = _keep(elements.withColumn("reason", reason), persist)
+    checked = _kept(elements.withColumn("reason", reason), keep)
 
     e = F.col("e")
     show, rating, image = e["show"], e["show"]["rating"], e["show"]["image"]

@@ -13,7 +13,6 @@ titles) are recomputed from stored state, so replaying gives the same result.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +118,7 @@ def _converted_ddl():
 # Catalog refresh: rebuild the days touched by each batch.
 
 
-def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root: str) -> list[dt.date]:
+def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root: str) -> None:
     """Fold one batch of captures into the lake and rebuild the days it touches.
 
     The raw zone keeps, per (source, day, request), the latest accepted capture seen so
@@ -151,12 +150,9 @@ def refresh_touched_days(spark: SparkSession, batch: DataFrame, batch_id: int, l
         replace_days_parquet(kept, raw_root, partition_by=("source", "snapshot_date"))
     classified.unpersist()
     if not path_exists(spark, raw_root):
-        return []
+        return
     raw = rs.read_raw_zone(spark, raw_root, days=touched)
-    movies, episodes, payload_rejects = ij.parse_raw_zone(raw)
-    replace_days_parquet(payload_rejects, f"{lake_root}/rejects/payloads")
-    built, stored_catalog = ij.build_days_from_raw(spark, movies, episodes, lake_root, touched)
-    return built
+    ij.rebuild_days(spark, raw, lake_root, touched)
 
 
 def stream_refresh_catalog(spark: SparkSession, landing: str, lake_root: str, max_files_per_trigger: int | None = None) -> DataFrame:

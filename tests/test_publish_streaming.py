@@ -14,6 +14,7 @@ from support import assert_same_rows, normalized, oracle_rows
 from reelhouse.plans import intake_jobs, publish_jobs
 from reelhouse.schemas import CATALOG_COLUMNS
 from reelhouse.sinks import search
+from reelhouse.sinks.day_versions import read_current
 from reelhouse.streaming import jobs as streams
 from reelhouse.tables import read_table
 
@@ -198,4 +199,4 @@ def test_stream_refresh_drops_a_day_that_loses_a_feed(spark, scratch_dir):
     assert sorted(r.id for r in built.collect()) == [7, 9]
     pd.DataFrame([capture(3, "now_playing", "/p1", 2, empty)]).to_parquet(f"{landing}/feed_responses-001.parquet", index=False, coerce_timestamps="us")
     assert streams.stream_refresh_catalog(spark, landing, lake).count() == 0
-    assert spark.read.schema("document string").json(f"{lake}/documents").count() == 0
+    assert read_current(spark, f"{lake}/documents", "document string, snapshot_date date", fmt="json").count() == 0
