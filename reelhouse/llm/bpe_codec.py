@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from array import array
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.llm.vocabulary import BoundedMemo, Merger, fragment_pattern, read_spec, token_bytes
+from reelhouse.llm.vocabulary import BoundedMemo, Merger, fragmenter, read_spec, token_bytes
+from reelhouse.llm.worker_memory import held
 
 
 class _Encoder:
     def __init__(self, spec: str):
         merge = Merger(spec)
-        self._fragments = fragment_pattern(spec).findall
+        self._fragments = fragmenter(spec)
         self._ids = BoundedMemo(lambda fragment: array("i", merge(fragment.decode())).tobytes())
 
     def __call__(self, text: str) -> bytes:
@@ -33,11 +35,6 @@ class _Encoder:
         return b"".join(map(self._ids.__getitem__, self._fragments(text.encode())))
 
 
-@lru_cache(maxsize=2)
-def _encoder(spec: str) -> _Encoder:
-    return _Encoder(spec)
-
-
 @lru_cache(maxsize=2)
 def _decoder(spec: str) -> pa.Array:
     """Every token's bytes at the place of its id."""
@@ -45,16 +42,39 @@ def _decoder(spec: str) -> pa.Array:
     return pa.array([table.get(i) for i in range(max(table) + 1)], pa.binary())
 
 
+def _encoded(texts: pa.Array, spec: str) -> pa.ListArray:
+    encoder = held(_Encoder, spec)
+    ids = [encoder(t.as_py() or "") for t in texts]
+    offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+
+
+def _decoded(lists: pa.ListArray, spec: str) -> pa.Array:
+    tokens = _decoder(spec).take(lists.values)
+    if tokens.null_count:
+        raise ValueError("the vocabulary lacks some of the ids")
+    # The tokens' bytes lie side by side; a text runs from its first token to the next text's.
+    starts = np.cumsum([0, *pc.binary_length(tokens).to_numpy()], dtype=np.int32)[lists.offsets.to_numpy()]
+    data = tokens.buffers()[2] or pa.py_buffer(b"")
+    rows = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts), data])
+    rows = pc.if_else(lists.is_valid(), rows, pa.scalar(None, pa.binary()))
+    try:
+        return rows.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([None if r is None else r.decode("utf-8", "replace") for r in rows.to_pylist()], pa.string())
+
+
+def _digests(lists: pa.ListArray) -> pa.Array:
+    return pa.array([sha256(np.asarray(row.values, "<u4").tobytes()).hexdigest() for row in lists], pa.string())
+
+
 def encode(text: Column, vocabulary_file: str) -> Column:
     """The text's token ids, array<int>."""
     spec = read_spec(vocabulary_file)
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(spec)
-        encoded = [encoder(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
+        return _encoded(texts, spec)
 
     # Spark computes a deterministic function again for every function that takes its result.
     return token_ids.asNondeterministic()(text)
@@ -70,18 +90,7 @@ def decode(ids: Column, vocabulary_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts_of(lists: pa.Array) -> pa.Array:
-        tokens = _decoder(spec).take(lists.values)
-        if tokens.null_count:
-            raise ValueError("the vocabulary lacks some of the ids")
-        # The tokens' bytes lie side by side; a text runs from its first token to the next text's.
-        starts = np.cumsum([0, *pc.binary_length(tokens).to_numpy()], dtype=np.int32)[lists.offsets.to_numpy()]
-        data = tokens.buffers()[2] or pa.py_buffer(b"")
-        rows = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts), data])
-        rows = pc.if_else(lists.is_valid(), rows, pa.scalar(None, pa.binary()))
-        try:
-            return rows.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([None if r is None else r.decode("utf-8", "replace") for r in rows.to_pylist()], pa.string())
+        return _decoded(lists, spec)
 
     return texts_of(ids)
 
@@ -91,8 +100,23 @@ def ids_digest(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:
-        from hashlib import sha256
-
-        return pa.array([sha256(np.asarray(row.values, "<u4").tobytes()).hexdigest() for row in lists], pa.string())
+        return _digests(lists)
 
     return digest(ids)
+
+
+def round_trip(text: Column, vocabulary_file: str) -> Column:
+    """struct<n_tokens long, ids_sha256 string, decoded_sha256 string>: encode the text and decode it again.
+
+    Both directions run in one function, so a task needs one Python worker and the ids never
+    leave it. The digests are those of the ids and of the decoded text.
+    """
+    spec = read_spec(vocabulary_file)
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, spec)
+        decoded = pa.array([sha256(t.as_py().encode()).hexdigest() for t in _decoded(ids, spec)], pa.string())
+        return pa.StructArray.from_arrays([pc.list_value_length(ids).cast(pa.int64()), _digests(ids), decoded], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return both_ways.asNondeterministic()(text)

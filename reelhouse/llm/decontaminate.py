@@ -15,12 +15,14 @@ since a few edits turn them into other ordinary phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.worker_memory import held
+
 BLOCK_CHARACTERS = 4_000_000
 LEAST_CHARACTERS = 50
 MATCHES = "array<struct<item_id long, first_word int, n_words int, edits int>>"
@@ -92,11 +94,6 @@ class _Matcher:
         return found
 
 
-@lru_cache(maxsize=1)
-def _matcher(items: tuple[tuple[int, str], ...], error_rate: float, least_characters: int) -> _Matcher:
-    return _Matcher(items, error_rate, least_characters)
-
-
 def _blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     block, size = [], 0
     for row in items.toLocalIterator():
@@ -117,7 +114,7 @@ def leaked_items(text: Column, items: tuple[tuple[int, str], ...], error_rate: f
         kind = pa.list_(pa.struct([("item_id", pa.int64()), *((f, pa.int32()) for f in fields[1:])]))
         if not items:
             return pa.array([[]] * len(texts), kind)
-        matcher = _matcher(items, error_rate, least_characters)
+        matcher = held(_Matcher, items, error_rate, least_characters)
         return pa.array([[dict(zip(fields, m)) for m in matcher(t.as_py() or "")] for t in texts], kind)
 
     return matches(plain(text))

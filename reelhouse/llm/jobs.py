@@ -32,14 +32,8 @@ def _fold(n_folds: int):
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode it again, and give digests of both directions."""
-    vocabulary = default_file(BYTE_BPE)
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe_codec.encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        bpe_codec.ids_digest(F.col("ids")).alias("ids_sha256"),
-        F.sha2(bpe_codec.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
-    )
+    digests = bpe_codec.round_trip(F.col("text"), default_file(BYTE_BPE)).alias("digests")
+    return read_table(spark, root, "documents").select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.vocabulary import BoundedMemo
+from reelhouse.llm.worker_memory import release
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -114,6 +115,7 @@ def identified(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("language string, score double")
     def languages(texts: pa.Array) -> pa.Array:
+        release()
         found = [identify(t.as_py() or "") for t in texts]
         return pa.StructArray.from_arrays(
             [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["language", "score"]

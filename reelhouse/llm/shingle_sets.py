@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from reelhouse.llm.worker_memory import release
+
 PROFILE = 64
 
 
@@ -48,6 +50,7 @@ def shingle_set(text: Column, width: int, one_in: int = 1) -> Column:
 
     @F.arrow_udf("n_shingles int, key binary, profile array<int>, hashes array<long>")
     def sets(texts: pa.Array) -> pa.Array:
+        release()
         found = [shingle_hashes(t.as_py(), width) for t in texts]
         kept = found if one_in == 1 else [s[s % np.uint64(one_in) == 0] for s in found]
         offsets = pa.array(np.cumsum([0, *map(len, kept)], dtype=np.int32))

@@ -10,14 +10,13 @@ A null text has no tokens. Strings of added tokens inside a text count as those
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.llm.vocabulary import SPLIT, BoundedMemo, Merger, fragment_pattern, read_spec, token_bytes
+from reelhouse.llm.vocabulary import SPLIT, BoundedMemo, Merger, fragmenter, read_spec, token_bytes
+from reelhouse.llm.worker_memory import held
 
 
 def whole_tokens(spec: str) -> frozenset[str]:
@@ -42,18 +41,13 @@ class _Counter:
                 return len(merge(text))
             return sum(1 if piece in whole else len(merge(piece)) for piece in pieces(text))
 
-        self._fragments = fragment_pattern(spec).findall
+        self._fragments = fragmenter(spec)
         self._counts = BoundedMemo(count)
 
     def __call__(self, text: str) -> int:
         return sum(map(self._counts.__getitem__, self._fragments(text.encode())))
 
 
-@lru_cache(maxsize=2)
-def _counter(spec: str, whole: frozenset[str]) -> _Counter:
-    return _Counter(spec, whole)
-
-
 def count_tokens(text: Column, vocabulary_file: str) -> Column:
     """How many tokens the text has under a byte-level BPE vocabulary, as a long."""
     spec = read_spec(vocabulary_file)
@@ -61,7 +55,7 @@ def count_tokens(text: Column, vocabulary_file: str) -> Column:
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        counter = _counter(spec, whole)
+        counter = held(_Counter, spec, whole)
         return pa.array([counter(t.as_py() or "") for t in texts], pa.int64())
 
     return token_count(text)

@@ -2,8 +2,10 @@
 
 Merging never joins two bytes that stand side by side in no vocabulary string, so such a
 pair marks a certain cut: what lies left and right of it is encoded independently. Cuts
-are made only in front of a space, because the split pattern of these vocabularies always
-starts a new piece there; the pieces of the parts are then the pieces of the whole text.
+are made where the split pattern of these vocabularies gives the parts the same pieces as
+the whole text: in front of a space, where it always starts a new piece, and between two
+characters from U+4000 to U+DFFF, which hold the scripts written without spaces and neither
+white space nor apostrophes.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -62,6 +66,26 @@ def fragment_pattern(spec: str) -> re.Pattern[bytes]:
     return re.compile(rb" *[^ ]+(?:(?<=[" + held + rb"]) +[^ ]*)*| +")
 
 
+def fragmenter(spec: str) -> Callable[[bytes], list[bytes]]:
+    """Cuts a UTF-8 text at all its certain cuts."""
+    stretches = fragment_pattern(spec).findall
+    joined = {pair for token in token_bytes(spec).values() for pair in zip(token, token[1:])}
+    # The last bytes of a character, by the first bytes that may not follow them within a token.
+    cuts: dict[bytes, bytes] = {}
+    for last in range(0x80, 0xC0):
+        firsts = bytes(first for first in range(0xE4, 0xEE) if (last, first) not in joined)
+        cuts[firsts] = cuts.get(firsts, b"") + bytes([last])
+    patterns = [rb"(?<=[\xe4-\xed][\x80-\xbf][" + lasts + rb"])(?=[" + firsts + rb"])" for firsts, lasts in cuts.items() if firsts]
+    cut = re.compile(b"|".join(patterns) or rb"(?!)")
+    unspaced = re.compile(rb"[\xe4-\xed][\x80-\xbf]{2}[\xe4-\xed]").search
+
+    def fragments(text: bytes) -> list[bytes]:
+        found = stretches(text)
+        return [part for stretch in found for part in cut.split(stretch)] if unspaced(text) else found
+
+    return fragments
+
+
 class Merger:
     """Encodes single fragments as the tokenizers library does.
 
@@ -97,14 +121,21 @@ class Merger:
 
 
 class BoundedMemo(dict):
-    """Results by fragment. It starts over when full, so a task's memory doesn't grow with its input."""
+    """Results by fragment. It starts over when full, so a task's memory doesn't grow with its input.
+
+    Long fragments hardly repeat, so they are not kept.
+    """
 
-    def __init__(self, compute, limit: int = 300_000):
+    def __init__(self, compute, limit_bytes: int = 32 << 20, longest: int = 100):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.limit_bytes, self.longest, self.n_bytes = compute, limit_bytes, longest, 0
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= self.longest:
+            self.n_bytes += sys.getsizeof(key) + sys.getsizeof(value) + 100  # the entry itself
+            if self.n_bytes > self.limit_bytes:
+                self.clear()
+                self.n_bytes = 0
+            self[key] = value
         return value

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from reelhouse.llm import bpe_codec, decontaminate, jobs, language_id, pseudonyms, quality, secret_scan, token_counts
 from reelhouse.llm.jaccard_join import similar_documents
-from reelhouse.llm.vocabulary import default_file, read_spec, token_bytes
+from reelhouse.llm.vocabulary import default_file, fragmenter, read_spec, token_bytes
 from reelhouse.tables import read_table
 
 VOCABULARY = default_file("byte_bpe_50k.json")
@@ -47,6 +47,24 @@ def test_codec_and_counts_agree_with_the_library(spark, odd_documents):
         assert library.decode(expected, skip_special_tokens=False) == row.decoded
 
 
+def test_texts_without_spaces_are_cut_and_encoded_alike(spark, scratch_dir):
+    """Mixed scripts, rare characters and marks without spaces: ids, digests and counts equal the library's."""
+    chance, library = random.Random(11), Tokenizer.from_file(VOCABULARY)
+    alphabets = ["的一是不了人我在有他这中大来上国", "가나다라마바사", "かなカナ", "ꀀꙂꦁ꧑ꠀꠂ䷀", "a'sRE 1,", "\u3000\u2028 é", "🙂"]
+    texts = ["".join(chance.choice(chance.choice(alphabets)) for _ in range(chance.randint(1, 60))) for _ in range(3000)]
+    texts += ["".join(map(chr, range(0x4E00, 0x9000))), "的" * 30_000, None, ""]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    counts = {r.doc_id: r.n_tokens for r in jobs.count_document_tokens(spark, scratch_dir).collect()}
+    fragments = fragmenter(read_spec(VOCABULARY))
+    assert len(fragments(texts[3000].encode())) > 1000
+    for row in jobs.encode_documents(spark, scratch_dir).collect():
+        ids = library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = library.decode(ids, skip_special_tokens=False)
+        assert row.n_tokens == counts[row.doc_id] == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(b"".join(i.to_bytes(4, "little") for i in ids)).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
 def _distance_within(pattern: str, text: str) -> int:
     """The fewest edits between the pattern and any stretch of the text, row by row."""
     row = [0] * (len(text) + 1)
