@@ -18,17 +18,24 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import language_id
 from reelhouse.llm.bpe_codec import encode
-from reelhouse.llm.decontaminate import LEAST_CHARACTERS, find_leaks, plain
+from reelhouse.llm.decontaminate import find_leaks
+from reelhouse.llm.id_filter import split_by_ids
 from reelhouse.llm.jaccard_join import similar_documents
-from reelhouse.llm.jobs import BYTE_BPE, PSEUDONYM_KEY
+from reelhouse.llm.jobs import BYTE_BPE, pseudonym_key
 from reelhouse.llm.pseudonyms import pseudonymized
 from reelhouse.llm.vocabulary import default_file
 from reelhouse.tables import fresh_lake_root, read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Documents may lack an id or share one while their texts differ, so `row_key` stands for both."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a new column, and its name, that tells them apart.
+
+    Documents may lack an id or share one while their texts differ, so the key stands for both.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,28 +48,29 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of documents that are at least 80 percent alike, keep the smallest id."""
-    keyed = _keyed(docs)
-    classes = similar_documents(keyed, "row_key", "text", width=5, percent=80).select("row_key", "component_id")
+    keyed, key = _keyed(docs)
+    classes = similar_documents(keyed, key, "text", width=5, percent=80).select(key, "component_id")
     # Any id comes before a missing one.
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = keyed.select("doc_id", "row_key").join(classes, "row_key").groupBy("component_id").agg(F.min(rank)["row_key"].alias("row_key"))
-    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key", "doc_id"]).select(docs.columns)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    members = keyed.select("doc_id", key).join(classes, key)
+    firsts = members.groupBy("component_id").agg(F.min(rank)[key].alias("first"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    in_classes = classes.join(firsts, "component_id").select(key, (F.col(key) == F.col("first")).alias("_is_first")).checkpoint()
+    # Most documents are alone in their class and need no join.
+    maybe, alone = split_by_ids(keyed, key, in_classes)
+    kept = maybe.join(in_classes, key, "left").where(F.coalesce("_is_first", F.lit(True))).dropDuplicates([key, "doc_id"])
+    return alone.select(docs.columns).unionByName(kept.select(docs.columns))
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, small edits included.
-
-    Short items are ordinary phrases too, so a document that holds one stays.
-    """
-    telling = read_table(spark, sf_dir, "benchmark").where(F.length(plain(F.col("text"))) >= LEAST_CHARACTERS)
-    keyed = _keyed(docs)
-    leaks = find_leaks(keyed, telling, "row_key", "text")
-    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item, small edits included."""
+    keyed, key = _keyed(docs)
+    leaked = find_leaks(keyed, read_table(spark, sf_dir, "benchmark"), key, "text").select(key).distinct()
+    return keyed.join(leaked, key, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and bring the number of characters up to date."""
-    replaced = docs.withColumn("text", pseudonymized(F.col("text"), PSEUDONYM_KEY))
+    replaced = docs.withColumn("text", pseudonymized(F.col("text"), pseudonym_key(spark)))
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
