@@ -8,8 +8,7 @@ with Myers' bit-parallel edit distance around the place where the item should be
 Case, punctuation, symbols and white space don't count: both sides are compared as
 lower-case letters and digits with single spaces. Items are read in blocks of bounded size,
 so their number may grow; each block is one pass over the documents. Null and empty texts
-match nothing. Items with fewer than `least_characters` match whole words without edits only,
-since a few edits turn them into other ordinary phrases.
+match nothing. An item too short for a single edit must match whole words.
 """
 
 from __future__ import annotations
@@ -24,7 +23,6 @@ from pyspark.sql import functions as F
 from reelhouse.llm.worker_memory import held
 
 BLOCK_CHARACTERS = 4_000_000
-LEAST_CHARACTERS = 50
 MATCHES = "array<struct<item_id long, first_word int, n_words int, edits int>>"
 
 
@@ -54,11 +52,10 @@ def closest_end(pattern: str, text: str) -> tuple[int, int]:
 
 
 class _Matcher:
-    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float, least_characters: int):
+    def __init__(self, items: tuple[tuple[int, str], ...], error_rate: float):
         import ahocorasick
 
-        self._items, self._least = items, least_characters
-        self._budgets = [int(len(text) * error_rate) if len(text) >= least_characters else 0 for _, text in items]
+        self._items, self._budgets = items, [int(len(text) * error_rate) for _, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text) in enumerate(items):
             cuts = [len(text) * i // (self._budgets[n] + 1) for i in range(self._budgets[n] + 2)]
@@ -77,7 +74,7 @@ class _Matcher:
                 start, (item_id, item), budget = last - length + 1 - offset, self._items[n], self._budgets[n]
                 if n in seen and start <= seen[n]:
                     continue  # another piece of a copy that is already verified
-                if len(item) < self._least and (text[max(start - 1, 0) : start].strip() or text[last + 1 : last + 2].strip()):
+                if not budget and (text[max(start - 1, 0) : start].strip() or text[last + 1 : last + 2].strip()):
                     continue  # a part of longer words
                 if text.startswith(item, max(start, 0)) and start >= 0:
                     edits, begin, end = 0, start, start + len(item)
@@ -105,7 +102,7 @@ def _blocks(items: DataFrame) -> Iterator[tuple[tuple[int, str], ...]]:
     yield tuple(block)
 
 
-def leaked_items(text: Column, items: tuple[tuple[int, str], ...], error_rate: float, least_characters: int) -> Column:
+def leaked_items(text: Column, items: tuple[tuple[int, str], ...], error_rate: float) -> Column:
     """array<struct<item_id, first_word, n_words, edits>> for one block of plain items."""
 
     @F.arrow_udf(MATCHES)
@@ -114,24 +111,24 @@ def leaked_items(text: Column, items: tuple[tuple[int, str], ...], error_rate: f
         kind = pa.list_(pa.struct([("item_id", pa.int64()), *((f, pa.int32()) for f in fields[1:])]))
         if not items:
             return pa.array([[]] * len(texts), kind)
-        matcher = held(_Matcher, items, error_rate, least_characters)
+        matcher = held(_Matcher, items, error_rate)
         return pa.array([[dict(zip(fields, m)) for m in matcher(t.as_py() or "")] for t in texts], kind)
 
     return matches(plain(text))
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, error_rate: float = 0.05, least_characters: int = LEAST_CHARACTERS
+    documents: DataFrame, benchmark: DataFrame, id_column: str, text_column: str, error_rate: float = 0.05
 ) -> DataFrame:
     """(id, item_id, first_word, n_words, edits): one row per copy of a benchmark item in a document.
 
     `benchmark` has item_id and text. `error_rate` is the share of an item's characters that
-    may differ, in items of at least `least_characters`. Word positions count from 0 in the document's words.
+    may differ. Word positions count from 0 in the document's words.
     """
     items = benchmark.select(F.col("item_id").cast("long"), plain(F.col("text")).alias("text"))
     items = items.where("item_id is not null and text <> ''").distinct()
     found = (
-        documents.select(F.col(id_column), F.inline(leaked_items(F.col(text_column), block, error_rate, least_characters)))
+        documents.select(F.col(id_column), F.inline(leaked_items(F.col(text_column), block, error_rate)))
         for block in _blocks(items)
     )
     return reduce(DataFrame.unionByName, found)

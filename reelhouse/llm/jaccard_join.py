@@ -25,28 +25,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.id_filter import split_by_ids
 from reelhouse.llm.shingle_sets import shingle_set
 from reelhouse.operators.components import smallest_reachable
 from reelhouse.tables import ensure_checkpoint_dir
 
 
-def _unshared(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """(id, n_shingles, n_alone): set size, and how many of the counted shingles no other row has.
+def _drop_finished_shuffles(documents: DataFrame) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    It does so when the driver's JVM collects garbage, which may be long after.
+    """
+    documents.sparkSession.sparkContext._jvm.System.gc()
+
+
+def _counted(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, n_shingles, n_alone, keys): set size, how many counted shingles no other row has, and the sets' keys.
 
     Only the shingles whose hash divides by `one_in` are counted. That leaves enough to rule
     out a document of mostly unshared text, and never rules out one that has a link.
     """
-    one_in = max(1, int(40 / (100 - percent))) if percent < 100 else 8
-    sets = documents.select("id", shingle_set(F.col("text"), width, one_in).alias("s")).select("id", "s.n_shingles", "s.hashes")
-    # The null entry carries the document's size along, keyed by its id.
-    entries = sets.select("id", "n_shingles", F.explode(F.array_append("hashes", F.lit(None).cast("long"))).alias("shingle"))
-    owners = entries.groupBy(F.col("shingle").isNull().alias("is_size"), F.coalesce("shingle", "id").alias("shingle")).agg(
-        F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows")
-    )
+    one_in = max(1, int(60 / (100 - percent))) if percent < 100 else 8
+    sets = documents.select("id", shingle_set(F.col("text"), width, one_in).alias("s")).select("id", "s.*")
+    # One more entry, without a shingle, carries the row's own id and key.
+    entries = sets.select("id", "n_shingles", "key", F.explode(F.array_append("hashes", F.lit(None).cast("long"))).alias("shingle"))
+    own = F.col("shingle").isNull()
+    owners = entries.groupBy(
+        "shingle", F.when(own, F.col("id")).alias("own_id"), F.when(own & (F.col("n_shingles") > 0), F.col("key")).alias("key")
+    ).agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
     return (
-        owners.where("is_size or n_rows = 1")
+        owners.where("shingle is null or n_rows = 1")
         .groupBy("id")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.count_if(~F.col("is_size")).alias("n_alone"))
+        .agg(F.max("n_shingles").alias("n_shingles"), F.count("shingle").alias("n_alone"), F.collect_set("key").alias("keys"))
     )
 
 
@@ -112,13 +122,15 @@ def _with_classes(ids: DataFrame, links: DataFrame) -> DataFrame:
     return ids.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
 
 
-def _links(distinct_sets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) between distinct sets, enough of them to connect all that are connected."""
-    prefixes = _prefixes(distinct_sets, percent)
+    prefixes = _prefixes(sets, percent)
     group = F.min("id").over(Window.partitionBy("n_shingles", "prefix"))
     members = prefixes.select("id", "n_shingles", "prefix", group.alias("group")).checkpoint()
+    _drop_finished_shuffles(sets)
     entries = members.where("id = group").select("group", "n_shingles", F.inline("prefix")).checkpoint()
-    pool = sets.join(members.select("id"), "id", "left_semi").select("id", "n_shingles", "profile", "hashes").checkpoint()
+    in_groups, _ = split_by_ids(sets, "id", members)
+    pool = in_groups.join(members.select("id"), "id", "left_semi").select("id", "n_shingles", "profile", "hashes").checkpoint()
 
     hubs = entries.groupBy("shingle").agg(F.min("group").alias("hub")).checkpoint()
     to_hub = entries.join(hubs, "shingle").select(F.col("group").alias("src"), F.col("hub").alias("dst"))
@@ -165,14 +177,18 @@ def similar_documents(documents: DataFrame, id_column: str, text_column: str, wi
     """
     ensure_checkpoint_dir(documents.sparkSession)
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    counted = _unshared(rows, width, percent).checkpoint()
-    possible = counted.where(f"n_shingles > 0 and 100 * (n_shingles - n_alone) >= {percent} * n_shingles").select("id")
-    sets = rows.join(possible, "id", "left_semi").select("id", shingle_set(F.col("text"), width).alias("s")).select("id", "s.*")
-    sets = sets.where("n_shingles > 0").checkpoint()
-    # Copies collapse to the smallest id; the others link to it.
-    keys = sets.groupBy("key").agg(F.min("id").alias("first_id")).checkpoint()
-    copies = sets.select("id", "key").join(keys, "key").select(F.col("id").alias("src"), F.col("first_id").alias("dst"))
-    distinct_sets = sets.join(keys.select("key", F.col("first_id").alias("id")), ["id", "key"]).select("id", "n_shingles", "hashes")
-    links = copies.where("src <> dst").unionByName(_links(distinct_sets, sets, percent))
+    counted = _counted(rows, width, percent).checkpoint()
+    _drop_finished_shuffles(documents)
+    possible = counted.where(f"n_shingles > 0 and 100 * (n_shingles - n_alone) >= {percent} * n_shingles")
+    # Copies collapse to the smallest id; the others link to it and are not looked at again.
+    keyed = possible.select("id", F.explode("keys").alias("key"))
+    firsts = keyed.groupBy("key").agg(F.min("id").alias("first_id")).checkpoint()
+    copies = keyed.join(firsts, "key").select(F.col("id").alias("src"), F.col("first_id").alias("dst")).where("src <> dst")
+    first_ids = firsts.select(F.col("first_id").alias("id")).distinct()
+    texts, _ = split_by_ids(rows, "id", first_ids)
+    texts = texts.join(first_ids, "id", "left_semi").select("id", "text").distinct()
+    sets = texts.select("id", shingle_set(F.col("text"), width).alias("s")).select("id", "s.*").where("n_shingles > 0").checkpoint()
+    _drop_finished_shuffles(documents)
+    links = copies.unionByName(_links(sets, percent))
     found = _with_classes(counted.select("id", "n_shingles"), links)
     return found.select(F.col("id").alias(id_column), F.col("n_shingles").cast("long").alias("n_shingles"), F.col("class").alias("component_id"))

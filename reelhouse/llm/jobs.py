@@ -21,8 +21,16 @@ BYTE_BPE = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 512
 N_SHARDS = 16
-# Keep the key of a real corpus secret, and the same for all its parts.
-PSEUDONYM_KEY = "reelhouse"
+PSEUDONYM_KEY_SETTING = "spark.reelhouse.pseudonymKey"
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key of the pseudonyms, from the session's settings.
+
+    Whoever knows it can undo them, so set a secret one for a real corpus, and the same for
+    all its parts. Without a setting, a key that is no secret serves for trials.
+    """
+    return spark.conf.get(PSEUDONYM_KEY_SETTING, "trial")
 
 
 def _fold(n_folds: int):
@@ -77,7 +85,7 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 def pseudonymize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text with personal data replaced."""
-    return read_table(spark, root, "documents").select("doc_id", pseudonymized(F.col("text"), PSEUDONYM_KEY).alias("text"))
+    return read_table(spark, root, "documents").select("doc_id", pseudonymized(F.col("text"), pseudonym_key(spark)).alias("text"))
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:

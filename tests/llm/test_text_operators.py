@@ -103,6 +103,12 @@ def test_leaks_are_found_at_the_very_start(spark):
     assert sorted((r.doc_id, r.first_word, r.edits) for r in found) == [(0, 0, 1), (1, 0, 4), (2, 0, 1), (3, 0, 2), (3, 17, 1)]
 
 
+def test_edited_copies_of_short_items_are_found(spark):
+    docs = spark.createDataFrame([(0, "so, which planet has the mst rings? saturn"), (1, "which planets have rings")], "doc_id long, text string")
+    items = spark.createDataFrame([(5, "Which planet has the most rings?")], "item_id long, text string")
+    assert [(r.doc_id, r.edits) for r in decontaminate.find_leaks(docs, items, "doc_id", "text").collect()] == [(0, 1)]
+
+
 def test_short_items_match_whole_words_only(spark):
     docs = spark.createDataFrame([(0, "So: who wrote Hamlet? Who wrote Hamlet"), (1, "who wrote hamlets"), (2, "who wrot hamlet")], "doc_id long, text string")
     items = spark.createDataFrame([(5, "Who wrote Hamlet?"), (6, "?!")], "item_id long, text string")
