@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.dates import strict_iso_date
 from reelhouse.functions.text import terms
-from reelhouse.schemas import CATALOG_COLUMNS
+from reelhouse.schemas import CATALOG_COLUMNS, EPISODE_SOURCE, MOVIE_SOURCE
 
 
 def genre_counts_per_day(catalog: DataFrame) -> DataFrame:
@@ -137,3 +137,33 @@ def genre_names_per_day(catalog: DataFrame, genre_list: DataFrame) -> DataFrame:
     return named.groupBy("snapshot_date", "genre_name").agg(
         F.count("*").alias("n_entries"), F.count_distinct("id").alias("n_ids")
     )
+
+
+def catalog_freshness(catalog: DataFrame, captures: DataFrame) -> DataFrame:
+    """Stored movie and episode rows per day beside what that day's captures held.
+
+    `partial` marks days stored from incomplete captures: a request without a good capture, a
+    feed without any, or more captured than stored.
+    """
+    movie = F.coalesce("vote_average", F.col("vote_count").cast("double")).isNotNull() | F.col("language").isNotNull()
+    episode = F.coalesce("vote_average_tv", F.col("vote_count_tv").cast("double")).isNotNull() | F.col("original_language").isNotNull()
+    stored = catalog.groupBy("snapshot_date").agg(
+        F.count_if(movie & ~episode).alias("movie_rows"), F.count_if(episode & ~movie).alias("episode_rows"), F.count_if(movie == episode).alias("unclear_rows")
+    )
+    is_good = F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("items").isNotNull()
+    latest = F.max(F.when(is_good, F.struct("fetched_at", "capture_id", "items")))
+    requests = captures.groupBy("snapshot_date", "source", "request").agg(latest["items"].alias("items"))
+
+    def of(source: str) -> Column:
+        return F.when(F.col("source") == source, F.col("items"))
+
+    captured = requests.groupBy("snapshot_date").agg(
+        F.sum(of(MOVIE_SOURCE)).alias("movies"), F.sum(of(EPISODE_SOURCE)).alias("episodes"), F.count_if(F.col("items").isNull()).alias("failed")
+    )
+    movies, episodes, failed = (F.coalesce(c, F.lit(0)) for c in ("movies", "episodes", "failed"))
+    all_rows = F.col("movie_rows") + F.col("episode_rows") + F.col("unclear_rows")
+    partial = (failed > 0) | F.col("movies").isNull() | F.col("episodes").isNull() | (movies + episodes > all_rows)
+    return stored.join(captured, "snapshot_date", "left").select(
+        "snapshot_date", "movie_rows", "episode_rows", "unclear_rows",
+        movies.alias("captured_movies"), episodes.alias("captured_episodes"), failed.alias("failed_requests"), partial.alias("partial"),
+    )

@@ -129,6 +129,27 @@ def title_version_history(records: DataFrame) -> DataFrame:
     )
 
 
+def fill_missing_details(records: DataFrame) -> DataFrame:
+    """Day records with missing details taken from the latest earlier record that had them.
+
+    Null, '' and [] are missing. Every column is filled by itself, so values may come from
+    different days; `filled` names the columns. Votes and popularity change by the day and
+    are never filled.
+    """
+    earlier = Window.partitionBy("id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
+
+    def present(name: str) -> Column:
+        is_empty = F.size(name) == 0 if name == "genres" else F.col(name) == ""
+        return F.when(~is_empty, F.col(name))
+
+    known = {name: F.last(present(name), ignorenulls=True).over(earlier) for name in TRACKED_FIELDS}
+    looked_up = records.withColumns({f"known_{name}": value for name, value in known.items()})
+    is_filled = {name: present(name).isNull() & F.col(f"known_{name}").isNotNull() for name in TRACKED_FIELDS}
+    names = F.array_compact(F.array(*[F.when(is_filled[name], F.lit(name)) for name in TRACKED_FIELDS]))
+    values = [F.when(is_filled[c], F.col(f"known_{c}")).otherwise(F.col(c)).alias(c) if c in TRACKED_FIELDS else F.col(c) for c in RECORD_FIELDS]
+    return looked_up.select("id", "snapshot_date", *values, names.alias("filled"))
+
+
 def movie_run_lengths(standard_movies: DataFrame) -> DataFrame:
     """How long each movie stays listed and when it peaked."""
     with_id = standard_movies.where(F.col("id").isNotNull())

@@ -7,11 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import catalog_reports as cr
+from reelhouse.operators import comparable_scores as cs
 from reelhouse.operators import feed_reports as fr
 from reelhouse.operators import movie_history as mh
 from reelhouse.operators import schedule_reports as sr
 from reelhouse.operators import sketches as sk
-from reelhouse.operators.standardize import standardize_episodes, standardize_movies, unnest_movie_results
+from reelhouse.operators.standardize import (
+    standard_records_as_text_genres,
+    standardize_episodes,
+    standardize_movies,
+    unnest_movie_results,
+)
 from reelhouse.sources.responses import classify_responses
 from reelhouse.tables import read_table, read_text_table
 
@@ -171,3 +177,15 @@ def snapshot_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     captures = classify_responses(read_text_table(spark, root, "feed_responses"))
     return fr.snapshot_coverage_gaps(_pages(spark, root), _entries(spark, root), captures)
 
+
+def comparable_popularity(spark: SparkSession, root: str) -> DataFrame:
+    records = standard_records_as_text_genres(_standard_movies(spark, root), standardize_episodes(_entries(spark, root)))
+    return cs.comparable_popularity(records)
+
+
+def fill_missing_details(spark: SparkSession, root: str) -> DataFrame:
+    return mh.fill_missing_details(_day_records(spark, root))
+
+
+def catalog_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return cr.catalog_freshness(_catalog(spark, root), read_table(spark, root, "capture_log"))

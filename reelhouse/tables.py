@@ -19,6 +19,7 @@ INPUT_TABLES = (
     "episode_entries",
     "formatted_lines",
     "catalog_history",
+    "capture_log",
     "genre_list",
 )
 

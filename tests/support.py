@@ -12,7 +12,7 @@ DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
 SQL_DIR = Path(__file__).resolve().parent.parent / "reelhouse" / "plans" / "sql"
 
 
-TABLES = ("feed_responses", "movie_pages", "episode_entries", "formatted_lines", "catalog_history", "genre_list")
+TABLES = ("feed_responses", "movie_pages", "episode_entries", "formatted_lines", "catalog_history", "capture_log", "genre_list")
 
 
 def duckdb_rows(root: str, sql: str) -> list[tuple]:

@@ -35,6 +35,9 @@ REPORTS = [
     "overview_length_stats",
     "snapshot_coverage_gaps",
     "genre_names_per_day",
+    "comparable_popularity",
+    "fill_missing_details",
+    "catalog_freshness",
 ]
 
 INTAKE = {
