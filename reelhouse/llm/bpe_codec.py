@@ -42,6 +42,11 @@ def _decoder(spec: str) -> pa.Array:
     return pa.array([table.get(i) for i in range(max(table) + 1)], pa.binary())
 
 
+@lru_cache(maxsize=2)
+def _token_list(spec: str) -> list[bytes]:
+    return _decoder(spec).to_pylist()
+
+
 def _encoded(texts: pa.Array, spec: str) -> pa.ListArray:
     encoder = held(_Encoder, spec)
     ids = [encoder(t.as_py() or "") for t in texts]
@@ -64,10 +69,6 @@ def _decoded(lists: pa.ListArray, spec: str) -> pa.Array:
         return pa.array([None if r is None else r.decode("utf-8", "replace") for r in rows.to_pylist()], pa.string())
 
 
-def _digests(lists: pa.ListArray) -> pa.Array:
-    return pa.array([sha256(np.asarray(row.values, "<u4").tobytes()).hexdigest() for row in lists], pa.string())
-
-
 def encode(text: Column, vocabulary_file: str) -> Column:
     """The text's token ids, array<int>."""
     spec = read_spec(vocabulary_file)
@@ -100,7 +101,7 @@ def ids_digest(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(lists: pa.Array) -> pa.Array:
-        return _digests(lists)
+        return pa.array([sha256(np.asarray(row.values, "<u4").tobytes()).hexdigest() for row in lists], pa.string())
 
     return digest(ids)
 
@@ -108,15 +109,23 @@ def ids_digest(ids: Column) -> Column:
 def round_trip(text: Column, vocabulary_file: str) -> Column:
     """struct<n_tokens long, ids_sha256 string, decoded_sha256 string>: encode the text and decode it again.
 
-    Both directions run in one function, so a task needs one Python worker and the ids never
-    leave it. The digests are those of the ids and of the decoded text.
+    Both directions run in one function and text by text, so a task needs one Python worker
+    with little memory, and the ids never leave it. The digests are those of the ids and of
+    the decoded text.
     """
     spec = read_spec(vocabulary_file)
 
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def both_ways(texts: pa.Array) -> pa.Array:
-        ids = _encoded(texts, spec)
-        decoded = pa.array([sha256(t.as_py().encode()).hexdigest() for t in _decoded(ids, spec)], pa.string())
-        return pa.StructArray.from_arrays([pc.list_value_length(ids).cast(pa.int64()), _digests(ids), decoded], ["n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder, token = held(_Encoder, spec), _token_list(spec).__getitem__
+        counts, ids_digests, text_digests = [], [], []
+        for text in texts:
+            ids = encoder(text.as_py() or "")
+            decoded = b"".join(map(token, array("i", ids))).decode("utf-8", "replace")
+            counts.append(len(ids) // 4)
+            ids_digests.append(sha256(ids).hexdigest())
+            text_digests.append(sha256(decoded.encode()).hexdigest())
+        columns = [pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return both_ways.asNondeterministic()(text)
