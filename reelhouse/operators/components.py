@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from reelhouse.tables import ensure_checkpoint_dir
 
 
+EDGES_PER_TASK = 1_000_000
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """`edges` has (high, low); link everything above a node to the smallest node around it."""
     lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
@@ -59,7 +62,10 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     )
     before = _fingerprint(current)
     while before[0]:
-        current = _small_star(_large_star(current).checkpoint()).checkpoint()
+        # Few edges need few tasks, however many the session has for its shuffles.
+        tasks = 1 + before[0] // EDGES_PER_TASK
+        linked = _large_star(current.coalesce(tasks)).coalesce(tasks).checkpoint()
+        current = _small_star(linked).coalesce(tasks).checkpoint()
         after = _fingerprint(current)
         if after == before:
             break
