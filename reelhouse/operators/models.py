@@ -17,6 +17,8 @@ disk) because fitting, threshold selection and scoring each read them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -102,8 +104,8 @@ def _predict_sets(model_df: DataFrame, labels: list[str], threshold: float) -> D
     return model_df.withColumn("predicted", _predicted_genres(labels, threshold))
 
 
-def genre_tagging(current: DataFrame) -> tuple[DataFrame, dict]:
-    """Predicted genre sets for held-out ids, and quality figures on them."""
+def genre_tagging(current: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    """Predicted genre sets for held-out ids, and a function that computes quality figures on them."""
     examples = _genre_examples(current).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = examples.where(~is_test_id()), examples.where(is_test_id())
     pairs = train.select("id", "words", F.explode("truth").alias("genre")).withColumn("genre", F.col("genre").cast("string"))
@@ -117,11 +119,11 @@ def genre_tagging(current: DataFrame) -> tuple[DataFrame, dict]:
     model = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(hashing.transform(fit_pairs))
     predicted = _predict_sets(model.transform(hashing.transform(test)), indexer.labels, best)
     most_frequent = int(indexer.labels[0])
-    quality = {
-        "threshold": best,
-        "f1": micro_f1(predicted),
-        "baseline_f1": micro_f1(test.withColumn("predicted", F.array(F.lit(most_frequent).cast("bigint")))),
-    }
+
+    def quality() -> dict:
+        always_one = test.withColumn("predicted", F.array(F.lit(most_frequent).cast("bigint")))
+        return {"threshold": best, "f1": micro_f1(predicted), "baseline_f1": micro_f1(always_one)}
+
     result = predicted.select("id", F.col("predicted").cast("array<bigint>").alias("predicted"))
     return result, quality
 
@@ -176,8 +178,8 @@ def _title_features(current: DataFrame) -> DataFrame:
     return current.select("id", "language", latin_evidence.alias("words"))
 
 
-def original_language(current: DataFrame) -> tuple[DataFrame, dict]:
-    """Predicted language code for held-out ids, and accuracy figures on them."""
+def original_language(current: DataFrame) -> tuple[DataFrame, Callable[[], dict]]:
+    """Predicted language code for held-out ids, and a function that computes accuracy figures on them."""
     examples = _title_features(current.where(_non_empty("language"))).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = examples.where(~is_test_id()), examples.where(is_test_id())
     pipeline = Pipeline(
@@ -192,8 +194,13 @@ def original_language(current: DataFrame) -> tuple[DataFrame, dict]:
     label_array = F.array(*[F.lit(v) for v in labels])
     scored = model.stages[2].transform(model.stages[1].transform(test))
     predicted = scored.withColumn("predicted", F.element_at(label_array, F.col("prediction").cast("int") + 1))
-    acc = predicted.agg(F.avg((F.col("predicted") == F.col("language")).cast("double")), F.avg((F.col("language") == F.lit(labels[0])).cast("double"))).first()
-    return predicted.select("id", "predicted"), {"accuracy": acc[0], "baseline_accuracy": acc[1]}
+
+    def quality() -> dict:
+        hits = [(F.col("predicted") == F.col("language")).cast("double"), (F.col("language") == F.lit(labels[0])).cast("double")]
+        accuracy, baseline = predicted.agg(*map(F.avg, hits)).first()
+        return {"accuracy": accuracy, "baseline_accuracy": baseline}
+
+    return predicted.select("id", "predicted"), quality
 
 
 def forecast_features(records: DataFrame) -> DataFrame:
@@ -239,7 +246,7 @@ def forecast_features(records: DataFrame) -> DataFrame:
 FORECAST_INPUTS = ("last_vs_mean", "last_vs_mean_short", "weeks_since_mean", "gap_weeks", "inv_history")
 
 
-def popularity_forecast(records: DataFrame, movie_pages: DataFrame, test_days: int = 8) -> tuple[DataFrame, dict]:
+def popularity_forecast(records: DataFrame, movie_pages: DataFrame, test_days: int = 8) -> tuple[DataFrame, Callable[[], dict]]:
     """Forecast of each test target's popularity from the id's earlier records.
 
     Test targets are the records of the last `test_days` snapshot days; the model is fit
@@ -258,8 +265,11 @@ def popularity_forecast(records: DataFrame, movie_pages: DataFrame, test_days: i
         "forecast",
         F.when(F.col("prev_popularity") > 0, F.col("prev_popularity") * F.exp("prediction")).otherwise(F.col("prev_popularity")),
     )
-    errors = forecast.select(
-        (F.abs(F.col("forecast") - F.col("popularity")) / F.col("popularity")).alias("e_model"),
-        (F.abs(F.col("prev_popularity") - F.col("popularity")) / F.col("popularity")).alias("e_last"),
-    ).agg(F.median("e_model"), F.median("e_last")).first()
-    return forecast.select("id", "snapshot_date", "forecast"), {"median_error": errors[0], "baseline_median_error": errors[1]}
+
+    def quality() -> dict:
+        model_error = F.abs(F.col("forecast") - F.col("popularity")) / F.col("popularity")
+        last_error = F.abs(F.col("prev_popularity") - F.col("popularity")) / F.col("popularity")
+        errors = forecast.agg(F.median(model_error), F.median(last_error)).first()
+        return {"median_error": errors[0], "baseline_median_error": errors[1]}
+
+    return forecast.select("id", "snapshot_date", "forecast"), quality
