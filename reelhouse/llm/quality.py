@@ -14,7 +14,6 @@ empty text has one passage without words and gets a score like any other.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
