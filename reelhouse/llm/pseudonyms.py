@@ -1,6 +1,6 @@
 """Replace personal data in texts with pseudonyms of the same format.
 
-Phone numbers, payment cards, IPv4 addresses, social security numbers and dates are
+Phone numbers, payment cards, bank accounts (IBAN), IPv4 addresses, social security numbers and dates are
 validated (check digits, ranges, the calendar) and permuted within their format by a keyed
 Feistel network: every value maps to one other valid value and no two to the same, so equal
 values stay linked across documents. The local part and the host of an e-mail address have
@@ -20,7 +20,7 @@ ROUNDS = 8
 # very long runs of one kind of character are passed over in one go.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-CARD = r"(?<![\d])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
+CARD = r"(?<![\d])(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5}))(?!\d)"
 SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 # Country codes of one or two digits are listed; all others have three. "(0)" is left out when dialling from abroad.
 COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
@@ -38,10 +38,25 @@ NATIONAL = "|".join((
 ))
 PHONE = rf"(?<!\d)(?:{INTERNATIONAL}|{NATIONAL})(?!\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?!\d)"
-# The look-ahead dismisses most characters of a text at once.
-NUMBER = rf"(?=[\d(+])(?:{'|'.join((ADDRESS, CARD, SECURITY, PHONE, DATE))})"
-
-FIRST_DAY, N_DAYS = "1900-01-01", 73_049  # up to the end of 2099; 73,049 is 229 x 319
+# Characters in an account number (IBAN) by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
+}
+ACCOUNT = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in ACCOUNT_LENGTHS.items()
+)
+# The look-aheads dismiss most characters of a text at once.
+NUMBER = (
+    rf"(?:(?=[\d(+])(?:{'|'.join((ADDRESS, CARD, SECURITY, PHONE, DATE))})"
+    rf"|(?=[A-Z]{{2}}\d\d)(?<![A-Za-z0-9])(?:{ACCOUNT})(?![A-Za-z0-9]))"
+)
+
+FIRST_DAY, N_DAYS = "1900-01-01", 73_049  # up to the end of 2099; 73,049 is 4297 x 17
+DATE_STEPS = 128
 
 
 def permuted(high: Column, low: Column, n_high: Column | int, n_low: Column | int, key: str, kind: str) -> Column:
@@ -128,6 +143,29 @@ def _card(value: Column, key: str) -> Column:
     return F.when(F.right(digits, F.lit(1)) == _check_digit(body), _refilled(value, renewed[0]))
 
 
+def _account_remainder(account: Column, country: Column, check: Column) -> Column:
+    """What is left of account, country and check digits modulo 97, with letters read as 10 to 35."""
+
+    def step(rest: Column, character: Column) -> Column:
+        code = F.ascii(character)
+        return F.when(code < 65, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
+
+    characters = F.split(F.concat(F.replace(account, F.lit(" "), F.lit("")), country, check), "")
+    return F.aggregate(characters, F.lit(0), step)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Country, letters and spaces stay; digits are permuted and get the check digits that fit them."""
+    country, check, account = F.left(value, F.lit(2)), value.substr(3, 2), value.substr(F.lit(5), F.length(value))
+    digits = _digits_of(account)
+    valid = check.between("02", "98") & (F.length(digits) > 1) & (_account_remainder(account, country, check) == 1)
+
+    def written(new: Column) -> Column:
+        return F.concat(country, F.lpad((98 - _account_remainder(new, country, F.lit("00"))).cast("string"), 2, "0"), new)
+
+    return F.when(valid, F.transform(F.array(_refilled(account, _permuted_digits(digits, key, "account"))), written)[0])
+
+
 def _security_number(value: Column, key: str) -> Column:
     """Area 001-899 but 666, group 01-99, serial 0001-9999."""
     area, group, serial = (F.split(value, "-")[i].cast("long") for i in range(3))
@@ -143,24 +181,61 @@ def _security_number(value: Column, key: str) -> Column:
     return F.when(valid, F.transform(F.array(pair), written)[0])
 
 
+def _american_number(digits: Column, key: str) -> Column:
+    """Another area code, exchange and line; a code from 200 on becomes one from 200 on."""
+    area, exchange, line = digits.substr(1, 3).cast("long"), digits.substr(4, 3).cast("long"), digits.substr(7, 4).cast("long")
+
+    def first(code: Column) -> Column:
+        return F.when(code < 200, 0).otherwise(200)
+
+    def size(code: Column) -> Column:
+        return F.when(code < 200, 200).otherwise(800)
+
+    codes = (area - first(area)) * size(exchange) + exchange - first(exchange)
+    pair = permuted(codes, line, size(area) * size(exchange), 10_000, key, "american phone")
+
+    def written(p: Column) -> Column:
+        new_area = F.floor(p["high"] / size(exchange)) + first(area)
+        return F.format_string("%03d%03d%04d", new_area, p["high"] % size(exchange) + first(exchange), p["low"])
+
+    return F.transform(F.array(pair), written)[0]
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code or the leading zero stays; the digits after it are permuted.
 
-    So a number is replaced alike with either of them.
+    So a number is replaced alike with either of them. In North America neither the area code nor
+    the exchange starts with 0 or 1; where that holds before, it holds afterwards.
     """
     prefix = F.regexp_extract(value, rf"^(?:{COUNTRY}|\(?0)", 0)
     number = value.substr(F.length(prefix) + 1, F.length(value))
-    return F.concat(prefix, _refilled(number, _permuted_digits(_digits_of(number), key, "phone")))
+    digits = _digits_of(number)
+    american = prefix.isin("", "+1") & (F.length(digits) == 10)
+    return F.concat(prefix, _refilled(number, F.when(american, _american_number(digits, key)).otherwise(_permuted_digits(digits, key, "phone"))))
 
 
 def _date(value: Column, key: str) -> Column:
-    """A calendar date from 1900 to 2099 becomes another one, written the same way."""
+    """A calendar date from 1900 to 2099 becomes another one, written the same way.
+
+    With slashes the month comes first, unless only the other order gives a date. For such dates
+    to keep their order, days after the 12th are permuted among themselves, and so are the others:
+    the permutation of all dates is repeated until it comes to one of the same kind. `DATE_STEPS`
+    is far beyond the longest way there; one date in 10^28 would need more.
+    """
+
+    def late(day: Column) -> Column:
+        return F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))) > 12
+
+    def another(day: Column) -> Column:
+        pair = permuted(F.floor(day / 17), day % 17, N_DAYS // 17, 17, key, "date")
+        return F.transform(F.array(pair), lambda p: p["high"] * 17 + p["low"])[0]
 
     def renewed(form: str) -> Column:
-        day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
-        pair = permuted(F.floor(day / 319), day % 319, N_DAYS // 319, 319, key, "date")
-        new = F.transform(F.array(pair), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["high"] * 319 + p["low"]).cast("int")))
-        return F.when((day >= 0) & (day < N_DAYS), F.date_format(new[0], form))
+        day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date")).cast("long")
+        new = F.aggregate(
+            F.sequence(F.lit(1), F.lit(DATE_STEPS)), another(day), lambda new, _: F.when(late(new) == late(day), new).otherwise(another(new))
+        )
+        return F.when((day >= 0) & (day < N_DAYS), F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), form))
 
     return (
         F.when(value.contains("-"), renewed("yyyy-MM-dd"))
@@ -181,7 +256,8 @@ def _number(value: Column, key: str) -> Column:
         F.when(value.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), _address(value, key))
         .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _security_number(value, key))
         .when(value.rlike(r"^(\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})$"), _date(value, key))
-        .when(value.rlike(r"^(\d{13,}|\d{4}([ -]\d{4}){3})$"), _card(value, key))
+        .when(value.rlike(r"^(\d{13,}|\d{4}([ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})$"), _card(value, key))
+        .when(value.rlike("^[A-Z]"), _account(value, key))
         .otherwise(_phone(value, key))
     )
 

@@ -184,6 +184,35 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert pairs.distinct().count() == 60
 
 
+def test_no_two_dates_share_a_pseudonym(spark):
+    days = spark.range(pseudonyms.N_DAYS).select(F.date_add(F.lit(pseudonyms.FIRST_DAY).cast("date"), F.col("id").cast("int")).alias("day"))
+    forms = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+    written = days.select("day", F.explode(F.array(*[F.struct(F.lit(f).alias("form"), F.date_format("day", f).alias("old")) for f in forms])).alias("w"))
+    values = written.select("day", "w.*").where("form != 'dd/MM/yyyy' or day(day) > 12").repartition(8)
+    new = values.withColumn("new", pseudonyms.pseudonymized(F.col("old"), "key")).withColumn("new_day", F.expr("to_date(new, form)"))
+    seen = new.agg(F.count("*"), F.countDistinct("old"), F.countDistinct("new"), F.countDistinct("day", "new_day"), F.count("new_day")).first()
+    assert seen[0] == seen[1] == seen[2] == seen[4] and seen[3] == pseudonyms.N_DAYS  # a date is replaced alike in every notation
+
+
+def test_american_numbers_stay_valid(spark):
+    numbers = spark.range(3000).select(F.format_string("(%03d) %03d-%04d", 200 + F.col("id") % 800, 200 + F.col("id") * 7 % 800, F.col("id")).alias("old"))
+    new = [r.new for r in numbers.select(pseudonyms.pseudonymized(F.col("old"), "key").alias("new")).collect()]
+    assert len(set(new)) == 3000 and all(re.fullmatch(r"\([2-9]\d\d\) [2-9]\d\d-\d{4}", n) for n in new)
+
+
+def test_cards_in_three_groups_and_bank_accounts(spark):
+    # Published example numbers, none of a real account.
+    valid = ["3782 822463 10005", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947"]
+    others = ["3782 822463 10006", "DE88 3704 0044 0532 0130 00", "XDE89370400440532013000"]
+    docs = spark.createDataFrame(list(enumerate(f"pay {n} now" for n in valid + others)), "i int, text string")
+    new = [r.t[4:-4] for r in docs.select("i", pseudonyms.pseudonymized(F.col("text"), "key").alias("t")).orderBy("i").collect()]
+    assert new[len(valid) :] == others
+    for before, after in zip(valid, new):
+        assert after != before and re.sub(r"\d", "0", after) == re.sub(r"\d", "0", before)
+    for account in (n.replace(" ", "") for n in new[1 : len(valid)]):
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
 def test_phone_numbers_of_several_countries(spark):
     numbers = [
         "+49 30 1234567", "+33 1 23 45 67 89", "+34 612 345 678", "+44 20 7946 0958", "+15551234567", "+44 (0)20 7946 0958", "+351 21 123 4567",
