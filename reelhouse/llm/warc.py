@@ -5,7 +5,8 @@ record type, the target address and the other header columns are pushed down to
 and the payload of a record that they reject is skipped, as is every payload if the option
 `payload` is `false`. Records are compressed one by one, and each tells its length in the
 `sl` field of its gzip header, so a skipped record costs one seek. Archives of other writers
-lack the field; there, a record is decompressed to find its end.
+lack the field; there, a record is decompressed to find its end. In archives without compression
+the content length leads to the next record.
 
 `archive_pages` writes one record per page. Pages with equal payloads of some size are
 stored once; the others become `revisit` records that refer to it.
@@ -67,6 +68,35 @@ def _parsed(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _columns(found: dict[str, str]) -> dict:
+    row = {column: found.get(name.lower()) for column, name in HEADERS.items()}
+    return row | {"payload_bytes": int(row["payload_bytes"]) if row["payload_bytes"] else None}
+
+
+def _without_http_headers(block: bytes) -> bytes:
+    return block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+
+
+def read_plain_records(file, wanted, with_payload: bool) -> Iterator[tuple]:
+    """Like `read_records`, for an archive that is not compressed."""
+    position, size = 0, file.size()
+    while position < size:
+        file.seek(position)
+        start = file.read(4096)
+        while b"\r\n\r\n" not in start and (more := file.read(1 << 16)):
+            start += more
+        head, _, _ = start.partition(b"\r\n\r\n")
+        found = _parsed(head)
+        row, block_start, length = _columns(found), position + len(head) + 4, int(found["content-length"])
+        if wanted(row):
+            payload = None
+            if with_payload and row["record_type"] != "revisit":
+                file.seek(block_start)
+                payload = _without_http_headers(file.read(length))
+            yield (*row.values(), payload)
+        position = block_start + length + 4
+
+
 def read_records(file, wanted, with_payload: bool) -> Iterator[tuple]:
     """The records of an open archive whose header columns `wanted` accepts, as rows of `SCHEMA`."""
     position, size = 0, file.size()
@@ -87,8 +117,7 @@ def read_records(file, wanted, with_payload: bool) -> Iterator[tuple]:
         more(lambda parts: b"\r\n\r\n" in parts[-1] or b"\r\n\r\n" in b"".join(parts[-2:]))
         head, _, _ = record.partition(b"\r\n\r\n")
         found = _parsed(head)
-        row = {column: found.get(name.lower()) for column, name in HEADERS.items()}
-        row["payload_bytes"] = int(row["payload_bytes"]) if row["payload_bytes"] else None
+        row = _columns(found)
         accepted = wanted(row)
         if length is None or (accepted and with_payload):
             more(lambda parts: False)
@@ -96,8 +125,7 @@ def read_records(file, wanted, with_payload: bool) -> Iterator[tuple]:
             payload = None
             if with_payload and row["record_type"] != "revisit":
                 start = len(head) + 4
-                block = record[start : start + int(found["content-length"])]
-                payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+                payload = _without_http_headers(record[start : start + int(found["content-length"])])
             yield (*row.values(), payload)
         position += length or taken - len(inflate.unused_data)
 
@@ -132,7 +160,8 @@ class _Reader(DataSourceReader):
         accepted = self._accepted
         with system.open_input_file(partition.path) as file:
             rows, size = [], 0
-            for row in read_records(file, lambda r: all(r[c] in v for c, v in accepted.items()), self._with_payload):
+            records = read_records if partition.path.endswith(".gz") else read_plain_records
+            for row in records(file, lambda r: all(r[c] in v for c, v in accepted.items()), self._with_payload):
                 rows.append(row)
                 size += 500 + len(row[-1] or b"")
                 if size >= BATCH_BYTES:

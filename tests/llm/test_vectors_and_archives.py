@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -50,3 +51,16 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     assert [r.record_id for r in read.where("record_type = 'revisit'").collect()] == ["<urn:page:1>"]
     bare = spark.read.format("warc").option("payload", "false").load(f"{scratch_dir}/warc")
     assert bare.where("payload is null").count() == 6
+
+
+def test_archives_without_compression(spark, tmp_path):
+    warc.register(spark)
+    headers = [{"WARC-Record-ID": f"<urn:page:{i}>", "WARC-Type": "response"} for i in range(3)]
+    payloads = [b"", b"a\r\n\r\nb", b"<p>" * 5000]
+    packed = [warc.compressed_record(h, p) for h, p in zip(headers, payloads)]
+    (tmp_path / "pages.warc").write_bytes(b"".join(map(gzip.decompress, packed)))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    read = spark.read.format("warc").load(str(tmp_path))
+    assert [bytes(r.payload) for r in read.orderBy("record_id").collect()] == payloads
+    assert [bytes(r.payload) for r in read.where("record_id = '<urn:page:2>'").collect()] == payloads[2:]
+    assert spark.read.format("warc").option("payload", "false").load(str(tmp_path)).where("payload is null").count() == 3
