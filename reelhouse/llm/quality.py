@@ -5,7 +5,8 @@ multiple-instance learning every passage is encoded, a gated attention network w
 passages, and the document is scored by the weighted sum of their representations. Encoder,
 attention and classifier are learned together from the document labels.
 
-Passages are runs of `PASSAGE_WORDS` words. They are described by the make-up of their
+Passages are runs of `PASSAGE_WORDS` words. Text written without spaces is cut by characters:
+a run of more than `LONGEST_WORD` counts as words of `PIECE` characters. Passages are described by the make-up of their
 characters and words, not by their vocabulary, so that the model carries over to unseen
 text and languages. The model is fitted on a sample of bounded size, at most about
 `sample_size` labelled texts chosen by a hash of their id. A null text counts as empty; an
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PASSAGE_WORDS = 100
+LONGEST_WORD, PIECE = 40, 12
 HIDDEN, GATES = 24, 12
 _SIGNS = b".,;:!?'\"()-/|*#&%$@+=<>[]{}_\\~^`"
 _WORD_SHAPE_LENGTHS = 12
@@ -47,7 +49,9 @@ N_FEATURES = 4 + _WORD_SHAPE_LENGTHS + 1 + 3 + len(_SIGNS)
 
 def passages(text: str) -> np.ndarray:
     """The features of every passage of the text, one row each."""
-    words = text.split()
+    words = []
+    for word in text.split():
+        words += [word] if len(word) <= LONGEST_WORD else [word[i : i + PIECE] for i in range(0, len(word), PIECE)]
     return np.array([passage_features(words[i : i + PASSAGE_WORDS]) for i in range(0, max(1, len(words)), PASSAGE_WORDS)])
 
 

@@ -241,6 +241,11 @@ def test_language_and_quality_on_held_out_documents(spark, sf001):
     assert sum(r.predicted == labels[r.doc_id] for r in scored) >= 0.95 * len(scored)
 
 
+def test_text_without_spaces_has_several_passages():
+    assert len(quality.passages("\u6587\u5b57" * 1500)) == 3
+    assert len(quality.passages("")) == len(quality.passages("word " * 100)) == 1
+
+
 def test_models_without_training_rows_and_odd_texts(spark, odd_documents):
     model = language_id.fit(odd_documents, "doc_id", "text", "lang")
     assert {r.language for r in odd_documents.select(language_id.identified(F.col("text"), model)["language"].alias("language")).collect()} == {"und"}
