@@ -7,9 +7,9 @@ over all words of the text wins; the score is its probability among the learned
 
 The model is fitted on a sample of bounded size, so that it fits into every task: at most
 about `documents_per_language` labelled texts of each language, chosen by a hash of their
-id, and its `pieces_per_language` most frequent words and n-grams of each length. A text that is
-null or has no letters has the language `und` and the score 0. Rows without a language
-teach nothing.
+id. It keeps every word and n-gram of the sample, but only for the languages that have it, so it
+grows with the sample and not with the number of languages squared. A text that is null or has
+no letters has the language `und` and the score 0. Rows without a language teach nothing.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.vocabulary import BoundedMemo
@@ -33,41 +36,67 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class LanguageModel:
-    """Row `tables[n][gram]` of `scores` has an n-gram's log frequency in each language; `tables[0]` has the words."""
+    """How often each language has each piece; kind 0 are words, kind n the n-grams.
+
+    Entry i belongs to the piece with the digest `digests[i]` (sorted) and the language number
+    `owners[i]`. `gains[i]` is the logarithm of how much more frequent the piece is there than one
+    never seen, whose own log frequency is `unseen[kind, language]`.
+    """
 
     languages: list[str]
-    tables: list[dict[str, int]]
-    scores: np.ndarray
+    digests: np.ndarray
+    owners: np.ndarray
+    gains: np.ndarray
+    unseen: np.ndarray
+
+    def _mean_scores(self, kind: int, pieces: list[str]) -> np.ndarray | None:
+        """The mean log frequencies of those pieces that any language has."""
+        # The same digest as xxhash64 in SQL.
+        wanted = np.array([xxhash.xxh64_intdigest(f"{kind}{piece}".encode(), 42) for piece in pieces], np.uint64)
+        first = np.searchsorted(self.digests, wanted)
+        lengths = np.searchsorted(self.digests, wanted, "right") - first
+        n_known = np.count_nonzero(lengths)
+        if not n_known:
+            return None
+        entries = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+        gains = np.bincount(self.owners[entries], self.gains[entries], len(self.languages))
+        return self.unseen[kind] + gains / n_known
 
     def word_scores(self, word: str) -> np.ndarray:
-        known = self.tables[0].get(word)
-        if known is not None:
-            return self.scores[known]
-        framed = f" {word} "
+        scores, framed = self._mean_scores(0, [word]), f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
-            table = self.tables[n]
-            grams = [table[g] for i in range(len(framed) - n + 1) if (g := framed[i : i + n]) in table]
-            if grams:
-                return self.scores[grams].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            if scores is None:
+                scores = self._mean_scores(n, [framed[i : i + n] for i in range(len(framed) - n + 1)])
+        return np.zeros(len(self.languages)) if scores is None else scores
+
 
+def _model(languages: list[str], counts: pa.Table) -> LanguageModel:
+    """The model from the columns digest, kind, lang and n, one row per piece and language."""
+    digests, kinds, n = (counts[c].to_numpy() for c in ("digest", "kind", "n"))
+    digests, owners = digests.astype(np.int64).view(np.uint64), pc.index_in(counts["lang"], pa.array(languages, pa.string())).to_numpy()
+    n_kinds = LONGEST_GRAM + 1
+    totals = np.bincount(kinds * len(languages) + owners, n, n_kinds * len(languages)).reshape(n_kinds, -1)
+    n_pieces = np.array([len(np.unique(digests[kinds == kind])) for kind in range(n_kinds)])
+    # Half an occurrence stands for none.
+    unseen = np.log(0.5 / np.maximum(totals + 0.5 * n_pieces[:, None], 0.5))
+    order = np.argsort(digests, kind="stable")
+    return LanguageModel(languages, digests[order], owners[order].astype(np.int32), np.log1p(2 * n[order]).astype(np.float32), unseen)
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """(kind, piece, lang, n) of each language's `limit` most frequent pieces of every kind."""
-    rank = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "piece"))
-    return counts.withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank")
 
+def _grams(word: Column, n: int) -> Column:
+    starts = F.when(F.length(word) >= n, F.sequence(F.lit(1), F.length(word) - n + 1))
+    return F.transform(starts, lambda start: word.substr(start, F.lit(n)))
 
-def fit(
-    labelled: DataFrame, id_column: str, text_column: str, language_column: str, documents_per_language: int = 2_000, pieces_per_language: int = 10_000
-) -> LanguageModel:
+
+def fit(labelled: DataFrame, id_column: str, text_column: str, language_column: str, documents_per_language: int = 2_000) -> LanguageModel:
     """Learn from the rows of `labelled` that have a text and a language."""
     rows = labelled.select(
         F.xxhash64(id_column).alias("place"), F.col(text_column).alias("text"), F.col(language_column).alias("lang")
     ).where("text is not null and lang is not null")
     shares = {r["lang"]: min(1.0, documents_per_language / r["count"]) for r in rows.groupBy("lang").count().collect()}
     if not shares:
-        return LanguageModel([], [{} for _ in range(LONGEST_GRAM + 1)], np.empty((0, 0), np.float32))
+        none = np.empty(0, np.int32)
+        return LanguageModel([], none.astype(np.uint64), none, none.astype(np.float32), np.empty((LONGEST_GRAM + 1, 0)))
     share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
     sample = rows.where((F.col("place") / 2.0**64 + 0.5) < share)
 
@@ -76,22 +105,11 @@ def fit(
     framed = F.concat(F.lit(" "), "piece", F.lit(" "))
     kinds = [counted.select(F.lit(0).alias("kind"), "piece", "lang", "n")]
     for n in range(1, LONGEST_GRAM + 1):
-        starts = F.sequence(F.lit(1), F.length(framed) - n + 1)
-        grams = F.explode(F.transform(F.when(F.length(framed) >= n, starts), lambda i, n=n: framed.substr(i, F.lit(n))))
-        kinds.append(counted.select("lang", "n", grams.alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n")).select(
+        kinds.append(counted.select("lang", "n", F.explode(_grams(framed, n)).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n")).select(
             F.lit(n).alias("kind"), F.col("gram").alias("piece"), "lang", "n"
         ))
-
-    languages = sorted(shares)
-    tables, scores = [], []
-    for counts in kinds:
-        counted_in: dict[str, np.ndarray] = {}
-        for row in _most_frequent(counts, pieces_per_language).collect():
-            counted_in.setdefault(row["piece"], np.zeros(len(languages)))[languages.index(row["lang"])] = row["n"]
-        frequencies = np.array([*counted_in.values()]).reshape(-1, len(languages)) + 0.5  # half an occurrence stands for none
-        tables.append({piece: i + sum(map(len, scores)) for i, piece in enumerate(counted_in)})
-        scores.append(np.log(frequencies / frequencies.sum(axis=0)))
-    return LanguageModel(languages, tables, np.concatenate(scores).astype(np.float32))
+    digest = F.xxhash64(F.concat(F.col("kind").cast("string"), "piece")).alias("digest")
+    return _model(sorted(shares), reduce(DataFrame.unionByName, kinds).select(digest, "kind", "lang", "n").toArrow())
 
 
 class _Identifier:

@@ -6,6 +6,7 @@ All texts, credentials and personal data here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import string
@@ -241,6 +242,28 @@ def test_language_and_quality_on_held_out_documents(spark, sf001):
     assert sum(r.predicted == labels[r.doc_id] for r in scored) >= 0.95 * len(scored)
 
 
+def test_language_scores_equal_plain_counts(spark):
+    rows = [(1, "the cat the dog", "en"), (2, "der Hund und der", "de"), (3, "le chat", "fr"), (4, "", "fr"), (5, "the", None), (6, None, "en")]
+    model = language_id.fit(spark.createDataFrame(rows, "id int, text string, lang string"), "id", "text", "lang")
+    assert model.languages == ["de", "en", "fr"]
+    words = [(lang, word) for _, text, lang in rows if text and lang for word in text.lower().split()]
+
+    def frequencies(kind, pieces):
+        """Log frequencies per language, or None if no language has any of the pieces."""
+        held = [(lang, p) for lang, w in words for p in ([w] if not kind else [f" {w} "[i : i + kind] for i in range(len(w) + 3 - kind)])]
+        known = [p for p in pieces if any(p == q for _, q in held)]
+        half = len({q for _, q in held}) / 2
+        return known and [
+            sum(math.log((held.count((lang, p)) + 0.5) / (sum(of == lang for of, _ in held) + half)) for p in known) / len(known)
+            for lang in model.languages
+        ]
+
+    for word in ("the", "hund", "cats", "undo", "xyz", "\u6587"):
+        tries = [(0, [word]), *((n, [f" {word} "[i : i + n] for i in range(len(word) + 3 - n)]) for n in range(5, 0, -1))]
+        expected = next(found for found in (frequencies(*t) for t in tries) if found)
+        assert model.word_scores(word) == pytest.approx(expected, abs=1e-5)
+
+
 def test_text_without_spaces_has_several_passages():
     assert len(quality.passages("\u6587\u5b57" * 1500)) == 3
     assert len(quality.passages("")) == len(quality.passages("word " * 100)) == 1
