@@ -139,14 +139,20 @@ def genre_names_per_day(catalog: DataFrame, genre_list: DataFrame) -> DataFrame:
     )
 
 
+def stored_kinds() -> tuple[Column, Column]:
+    """Whether a stored row has values that only movies have, and ones that only episodes have."""
+    movie = F.coalesce("vote_average", F.col("vote_count").cast("double")).isNotNull() | F.col("language").isNotNull()
+    episode = F.coalesce("vote_average_tv", F.col("vote_count_tv").cast("double")).isNotNull() | F.col("original_language").isNotNull()
+    return movie, episode
+
+
 def catalog_freshness(catalog: DataFrame, captures: DataFrame) -> DataFrame:
     """Stored movie and episode rows per day beside what that day's captures held.
 
     `partial` marks days stored from incomplete captures: a request without a good capture, a
     feed without any, or more captured than stored.
     """
-    movie = F.coalesce("vote_average", F.col("vote_count").cast("double")).isNotNull() | F.col("language").isNotNull()
-    episode = F.coalesce("vote_average_tv", F.col("vote_count_tv").cast("double")).isNotNull() | F.col("original_language").isNotNull()
+    movie, episode = stored_kinds()
     stored = catalog.groupBy("snapshot_date").agg(
         F.count_if(movie & ~episode).alias("movie_rows"), F.count_if(episode & ~movie).alias("episode_rows"), F.count_if(movie == episode).alias("unclear_rows")
     )

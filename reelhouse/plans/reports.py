@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import catalog_reports as cr
 from reelhouse.operators import comparable_scores as cs
+from reelhouse.operators import episode_links
 from reelhouse.operators import feed_reports as fr
 from reelhouse.operators import movie_history as mh
 from reelhouse.operators import schedule_reports as sr
@@ -189,3 +190,7 @@ def fill_missing_details(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_freshness(spark: SparkSession, root: str) -> DataFrame:
     return cr.catalog_freshness(_catalog(spark, root), read_table(spark, root, "capture_log"))
+
+
+def link_stored_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return episode_links.link_stored_episodes(_catalog(spark, root), _entries(spark, root))
