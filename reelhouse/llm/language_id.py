@@ -26,7 +26,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.vocabulary import BoundedMemo
 from reelhouse.llm.worker_memory import release
 
 UNKNOWN = "und"
@@ -49,25 +48,32 @@ class LanguageModel:
     gains: np.ndarray
     unseen: np.ndarray
 
-    def _mean_scores(self, kind: int, pieces: list[str]) -> np.ndarray | None:
-        """The mean log frequencies of those pieces that any language has."""
-        # The same digest as xxhash64 in SQL.
-        wanted = np.array([xxhash.xxh64_intdigest(f"{kind}{piece}".encode(), 42) for piece in pieces], np.uint64)
-        first = np.searchsorted(self.digests, wanted)
-        lengths = np.searchsorted(self.digests, wanted, "right") - first
-        n_known = np.count_nonzero(lengths)
-        if not n_known:
-            return None
-        entries = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
-        gains = np.bincount(self.owners[entries], self.gains[entries], len(self.languages))
-        return self.unseen[kind] + gains / n_known
-
-    def word_scores(self, word: str) -> np.ndarray:
-        scores, framed = self._mean_scores(0, [word]), f" {word} "
-        for n in range(LONGEST_GRAM, 0, -1):
-            if scores is None:
-                scores = self._mean_scores(n, [framed[i : i + n] for i in range(len(framed) - n + 1)])
-        return np.zeros(len(self.languages)) if scores is None else scores
+    def scores(self, words: dict[str, int]) -> np.ndarray:
+        """Each language's log frequencies summed over the words, which come with their counts.
+
+        All words of a text are looked up together, then the n-grams of those still unknown,
+        from the longest on. A word's known n-grams count with their mean.
+        """
+        total, left, times = np.zeros(len(self.languages)), list(words), np.fromiter(words.values(), float, len(words))
+        for kind in (0, *range(LONGEST_GRAM, 0, -1)):
+            pieces = [[word] for word in left]
+            if kind:
+                pieces = [[word[i : i + kind] for i in range(len(word) - kind + 1)] for word in (f" {word} " for word in left)]
+            places = np.repeat(np.arange(len(left)), [len(p) for p in pieces])
+            # The same digest as xxhash64 in SQL.
+            wanted = np.array([xxhash.xxh64_intdigest(f"{kind}{piece}".encode(), 42) for p in pieces for piece in p], np.uint64)
+            first = np.searchsorted(self.digests, wanted)
+            lengths = np.searchsorted(self.digests, wanted, "right") - first
+            n_known = np.bincount(places, lengths > 0, len(left))
+            entries = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+            weights = (times / np.maximum(n_known, 1))[np.repeat(places, lengths)]
+            total += np.bincount(self.owners[entries], weights * self.gains[entries], len(self.languages))
+            total += self.unseen[kind] * times[n_known > 0].sum()
+            unknown = np.flatnonzero(n_known == 0)
+            if not len(unknown):
+                break
+            left, times = [left[i] for i in unknown], times[unknown]
+        return total
 
 
 def _model(languages: list[str], counts: pa.Table) -> LanguageModel:
@@ -114,16 +120,16 @@ def fit(labelled: DataFrame, id_column: str, text_column: str, language_column:
 
 class _Identifier:
     def __init__(self, model: LanguageModel):
-        self._languages, self._scores = model.languages, BoundedMemo(model.word_scores)
+        self._model = model
 
     def __call__(self, text: str) -> tuple[str, float]:
         words = Counter(_WORDS.findall(text.lower()))
-        if not self._languages or not any(c.isalpha() for word in words for c in word):
+        if not self._model.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
-        scores = np.fromiter(words.values(), float, len(words)) @ np.array([self._scores[word] for word in words])
+        scores = self._model.scores(words)
         chances = np.exp(scores - scores.max())
         best = int(scores.argmax())
-        return self._languages[best], float(chances[best] / chances.sum())
+        return self._model.languages[best], float(chances[best] / chances.sum())
 
 
 def identified(text: Column, model: LanguageModel) -> Column:

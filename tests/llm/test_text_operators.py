@@ -12,6 +12,7 @@ import re
 import string
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -258,10 +259,14 @@ def test_language_scores_equal_plain_counts(spark):
             for lang in model.languages
         ]
 
-    for word in ("the", "hund", "cats", "undo", "xyz", "\u6587"):
+    text = {"the": 2, "hund": 1, "cats": 3, "undo": 1, "xyz": 1, "\u6587": 1}
+    total = np.zeros(3)
+    for word, times in text.items():
         tries = [(0, [word]), *((n, [f" {word} "[i : i + n] for i in range(len(word) + 3 - n)]) for n in range(5, 0, -1))]
         expected = next(found for found in (frequencies(*t) for t in tries) if found)
-        assert model.word_scores(word) == pytest.approx(expected, abs=1e-5)
+        assert model.scores({word: 1}) == pytest.approx(expected, abs=1e-5)
+        total += times * np.array(expected)
+    assert model.scores(text) == pytest.approx(total, abs=1e-4)
 
 
 def test_text_without_spaces_has_several_passages():
