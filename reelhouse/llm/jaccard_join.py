@@ -10,8 +10,9 @@ exact, and its work follows the number of documents rather than the number of pa
    shingle to its most frequent; linked sets share a shingle of their first few (the prefix).
 3. Sets with the same prefix and size form a group, and groups that share a prefix shingle
    are compared by size and position.
-4. Group members are verified against the whole sets. The first round compares every group
-   with one hub per shingle only, which joins the members of large families of near copies.
+4. Group members are verified against the whole sets. The first round compares every member
+   with one hub per shingle only, the set whose shingles are the most common, which joins
+   the members of large families of near copies.
    The second compares the pairs that are still in different classes and whose profiles (see
    `shingle_sets`) allow a link, so that no link between classes is missed and none inside
    a class is spelled out.
@@ -61,9 +62,10 @@ def _counted(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, n_shingles, prefix): the shared shingles among the first n - ceil(p n) + 1, rarest first.
+    """(id, n_shingles, oddity, prefix): the shared shingles among the first n - ceil(p n) + 1, rarest first.
 
     Each comes with its position in the whole ordered set. Sets without any are left out.
+    `oddity` is smallest for the sets whose shingles most other sets have too.
     """
     entries = sets.select("id", "n_shingles", F.explode("hashes").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1").checkpoint()
@@ -76,9 +78,11 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
         .withColumn("n_kept", F.least(length - F.col("n_alone"), F.size("ordered")))
         .where("n_kept > 0")
     )
+    commonness = F.aggregate("ordered", F.lit(0.0), lambda total, s: total + F.log2(s["frequency"]))
     return ordered.select(
         "id",
         "n_shingles",
+        (-commonness / F.col("n_shingles")).alias("oddity"),
         F.transform(
             F.slice("ordered", 1, F.col("n_kept")),
             lambda s, i: F.struct(s["shingle"].alias("shingle"), (F.col("n_alone") + i + 1).alias("position")),
@@ -125,15 +129,22 @@ def _with_classes(ids: DataFrame, links: DataFrame) -> DataFrame:
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (src, dst) between distinct sets, enough of them to connect all that are connected."""
     prefixes = _prefixes(sets, percent)
-    group = F.min("id").over(Window.partitionBy("n_shingles", "prefix"))
-    members = prefixes.select("id", "n_shingles", "prefix", group.alias("group")).checkpoint()
+    group = F.min(F.struct("oddity", "id")).over(Window.partitionBy("n_shingles", "prefix"))["id"]
+    members = prefixes.select("id", "n_shingles", "oddity", "prefix", group.alias("group")).checkpoint()
     _drop_finished_shuffles(sets)
-    entries = members.where("id = group").select("group", "n_shingles", F.inline("prefix")).checkpoint()
+    entries = members.where("id = group").select("group", "n_shingles", "oddity", F.inline("prefix"))
     in_groups, _ = split_by_ids(sets, "id", members)
     pool = in_groups.join(members.select("id"), "id", "left_semi").select("id", "n_shingles", "profile", "hashes").checkpoint()
 
-    hubs = entries.groupBy("shingle").agg(F.min("group").alias("hub")).checkpoint()
-    to_hub = entries.join(hubs, "shingle").select(F.col("group").alias("src"), F.col("hub").alias("dst"))
+    # The set with the fewest odd shingles is the likeliest to be near the others.
+    hubs = entries.groupBy("shingle").agg(
+        F.min(F.struct("oddity", "group"))["group"].alias("hub"), F.min("n_shingles").alias("smallest")
+    )
+    # A shingle that comes late in a set leaves no room for a link, unless some other set is small enough.
+    in_reach = F.expr(f"{100 + percent} * (1 + n_shingles - position) >= {percent} * (n_shingles + smallest)")
+    entries = entries.join(hubs, "shingle").where(in_reach).drop("oddity", "smallest").checkpoint()
+    # Every member meets the hubs, as it may be near them and yet not near its own lead.
+    to_hub = members.join(entries.select("group", "hub").distinct(), "group").select(F.col("id").alias("src"), F.col("hub").alias("dst"))
     to_lead = members.select(F.col("id").alias("src"), F.col("group").alias("dst"))
     first = _verified(to_hub.unionByName(to_lead).where("src <> dst").distinct(), pool, percent).checkpoint()
 
@@ -159,7 +170,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .select(F.col("a.group").alias("group_a"), F.col("b.group").alias("group_b"))
         .distinct()
     )
-    within = spans.where("low < high").select(F.col("group").alias("group_a"), F.col("group").alias("group_b"))
+    # Members of one group share no shingle before their prefix, which may already rule out their links.
+    split = spread.alias("a").where(F.expr("a.low < a.high") & _may_link("a", "a", percent))
+    within = split.select(F.col("group").alias("group_a"), F.col("group").alias("group_b")).distinct()
     pairs = across.unionByName(within).join(classed.alias("a"), F.expr("group_a = a.group"))
     rest = pairs.join(
         classed.alias("b"),

@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhouse.llm import bpe_codec, decontaminate, jobs, language_id, pseudonyms, quality, secret_scan, token_counts
+from reelhouse.llm import bpe_codec, decontaminate, jaccard_join, jobs, language_id, pseudonyms, quality, secret_scan, token_counts
 from reelhouse.llm.jaccard_join import similar_documents
 from reelhouse.llm.vocabulary import default_file, fragmenter, read_spec, token_bytes
 from reelhouse.tables import read_table
@@ -146,6 +146,28 @@ def test_near_copies_equal_all_pairs(spark):
     assert similar_documents(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_large_families_of_near_copies_need_few_comparisons(spark, monkeypatch):
+    chance = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(600):
+        words = list(base)
+        for place in chance.sample(range(150), 1 + i % 6):
+            words[place] += f"x{i}"
+        texts.append(" ".join(words))
+    compared, verified = [], jaccard_join._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_documents(docs, "doc_id", "text").collect()}
+    assert all(found[i] == 0 for i in range(600) if i % 6 < 2)  # one or two edits
+    assert sum(compared) <= 5 * len(texts)
+
+
 def test_secrets_by_kind(spark):
     ranks = default_file("byte_bpe_50k.tiktoken")
     texts = ['Token = "abc123XYZ" and token: abc', "key AKIA" + "A1" * 8, "h " + "0a" * 12, "id " + "0a" * 16, "zQ9xK2vR7pL4mW8tB3nY6c", None, "ſecret=abcdefgh"]
