salvage_damaged_captures: classify the captures in one pass

Symptom: CPU time grew with every captured body twice over, and most of a run went into parsing bodies.
Evidence: damaged and accepted captures were each read from the capture table, so two stages scanned all 1433 captures and parsed every body, 12 CPU seconds in each.
Fix: one pass classifies the captures and stores the damaged bodies and the requests of accepted ones; both sides of the join that finds requests without a good capture read that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 366 -> 113 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1370 -> 179 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.45 GB, longest task 69 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 348 -> 109 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.08 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -103,8 +103,11 @@ def mended_payloads(classified: DataFrame) -> DataFrame:
     the most of them, then the largest response_id; captures without any are never the best.
     """
     request = ["source", "snapshot_date", "request"]
-    damaged = classified.where(F.col("reason") == BAD_JSON).where(F.col("source").isin(MOVIE_SOURCE, EPISODE_SOURCE))
-    open_ = damaged.join(classified.where("accepted").select(*request).distinct(), request, "left_anti")
+    is_damaged = F.col("reason") == BAD_JSON
+    of_feeds = classified.where(F.col("source").isin(MOVIE_SOURCE, EPISODE_SOURCE)).where(F.col("accepted") | is_damaged)
+    # Classifying parses every body, so it runs once for both sides of the join; only damaged bodies are kept.
+    checked = of_feeds.select("response_id", *request, "accepted", F.when(is_damaged, F.col("body")).alias("body")).checkpoint()
+    open_ = checked.where("not accepted").join(checked.where("accepted").select(*request).distinct(), request, "left_anti")
     mend = F.arrow_udf(_mend, "payload string, n_intact int").asNondeterministic()
     mended = open_.select("response_id", *request, _one_line(mend(F.col("body"), F.col("source"))).alias("m"))
     mended = mended.select("response_id", *request, "m.payload", "m.n_intact").checkpoint()

@@ -113,6 +113,30 @@ def test_only_requests_without_a_good_capture_are_salvaged(spark, scratch_dir):
     assert report == {0: (3, False), 1: (1, False), 2: (3, True), 5: (0, False)}
 
 
+def test_salvaging_reads_the_captures_once(spark, scratch_dir):
+    day, at, seen = dt.date(2026, 1, 4), dt.datetime(2026, 1, 4, 8), spark.sparkContext.accumulator(0)
+    # Made-up captures: cut off, sound, without a request or source, of another feed, and one that comes twice.
+    captures = [
+        (1, MOVIE_SOURCE, "/1", '{"results": [{"id": 5}, {"id'), (2, MOVIE_SOURCE, "/2", '{"results": [{"id": 6}, {"id'), (3, MOVIE_SOURCE, "/2", '{"results": []}'),
+        (4, MOVIE_SOURCE, None, '{"results": [{"id": 7}, {"id'), (5, MOVIE_SOURCE, None, '{"results": []}'), (6, None, "/1", "[]"), (7, None, "/1", "[{}, {"),
+        (8, "other", "/1", "[{}, {"), (9, MOVIE_SOURCE, "/3", None), (1, MOVIE_SOURCE, "/1", '{"results": [{"id": 5}, {"id'),
+    ]
+    rows = [(i, source, day, request, at, 200, "application/json", body) for i, source, request, body in captures]
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    schema = "response_id long, source string, snapshot_date date, request string, fetched_at timestamp, status int, content_type string, body string"
+    responses = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema)
+    found = title_jobs.salvage_captures(spark, responses, f"{scratch_dir}/report").collect()
+    passes = seen.value / len(rows)
+    report = Counter((r.response_id, r.n_intact, r.is_best) for r in spark.read.parquet(f"{scratch_dir}/report").collect())
+    assert report == {(1, 1, True): 2, (4, 1, True): 1}
+    assert Counter((r.request, r.id) for r in found) == {("/1", 5): 2, (None, 7): 1}
+    assert passes == 1
+
+
 def test_salvaged_rows_of_the_tables_come_from_damaged_captures(spark, sf001):
     rows = title_jobs.run_salvage_damaged_captures(spark, sf001).collect()
     per_request = Counter((r.source, r.snapshot_date, r.request, r.position) for r in rows)
