@@ -29,12 +29,13 @@ STRICT_JSON_OPTIONS = {
     "allowComments": "false",
 }
 
-_JSON_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# Matched once from the start of the text; a search for white space at the end would try every gap.
+_WITHOUT_EDGE_SPACE = r"(?s)^[ \t\r\n]*(.*[^ \t\r\n])"
 
 
 def trim_json_space(text: Column) -> Column:
     """Text without JSON white space (space, tab, CR, LF) at both ends."""
-    return F.regexp_replace(text, _JSON_EDGE_SPACE, "")
+    return F.regexp_extract(text, _WITHOUT_EDGE_SPACE, 1)
 
 
 def is_blank(text: Column) -> Column:
@@ -45,19 +46,13 @@ def is_blank(text: Column) -> Column:
 def is_single_document(text: Column, kinds: str = "{[") -> Column:
     """True when the text, trimmed, is exactly one JSON object or array and nothing else.
 
-    `kinds` limits the accepted top-level kinds: "{" for objects, "[" for arrays.
+    `kinds` limits the accepted top-level kinds: "{" for objects, "[" for arrays. The parsed
+    array is named once, as generators and filters evaluate every mention of it anew.
     """
-    body = trim_json_space(text)
-    marker = F.md5(body)
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')), "array<string>", STRICT_JSON_OPTIONS)
-    first = F.substring(body, 1, 1)
-    last = F.substring(body, -1, 1)
-    shape = F.lit(False)
-    if "{" in kinds:
-        shape = shape | ((first == "{") & (last == "}"))
-    if "[" in kinds:
-        shape = shape | ((first == "[") & (last == "]"))
-    return F.coalesce(wrapped.isNotNull() & (F.size(wrapped) == 2) & (F.element_at(wrapped, -1) == marker) & shape, F.lit(False))
+    marker = F.md5(text)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>", STRICT_JSON_OPTIONS)
+    opens = F.substring(trim_json_space(text), 1, 1).isin(*kinds)
+    return F.coalesce(opens & (F.slice(wrapped, 2, 2) == F.array(marker)), F.lit(False))
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:

@@ -13,6 +13,7 @@ from reelhouse.operators.components import smallest_reachable
 from reelhouse.operators.sketches import approx_distinct_ids_per_day
 from reelhouse.plans import file_jobs, intake_jobs
 from reelhouse.sources import files, formatted, payloads
+from reelhouse.sources.responses import classify_responses
 from reelhouse.streaming import jobs as streams
 from reelhouse.tables import read_table
 
@@ -25,6 +26,23 @@ def test_a_body_is_one_document_with_nothing_after_it(spark, body, single):
     assert spark.createDataFrame([(body,)], "body string").select(is_single_document(F.col("body"))).first()[0] is single
 
 
+@pytest.mark.parametrize(
+    "body, kinds, single",
+    [
+        (None, "{[", False), ("", "{[", False), (" \n", "{[", False), (" \r\n\t[{}]\n ", "{[", True), ("{} \u2028", "{[", False), ("\u00a0{}", "{[", False),
+        ("{},", "{[", False), ('{}, "x', "{[", False), ('{"a":1,"a":2}', "{[", True), ('"{}"', "{[", False), ("{}", "[", False), ("[]", "{", False), ("{'a':1}", "{", False),
+    ],
+)
+def test_white_space_and_odd_ends_of_a_body(spark, body, kinds, single):
+    assert spark.createDataFrame([(body,)], "body string").select(is_single_document(F.col("body"), kinds)).first()[0] is single
+
+
+def test_a_body_is_parsed_once_to_classify_it(spark):
+    schema = "response_id long, source string, snapshot_date date, request string, fetched_at timestamp, status int, content_type string, body string"
+    classified = classify_responses(spark.createDataFrame([], schema))
+    assert classified._jdf.queryExecution().analyzed().toString().count("from_json(") == 1
+
+
 def test_a_quoted_object_is_no_movie(spark):
     body = '{"results":["{\\"id\\":5}",{"id":6}]}'
     rows = spark.createDataFrame([("p", body)], "request string, payload string").withColumn("snapshot_date", F.lit("2026-01-04").cast("date"))
