programme_guide: find the next start with one look ahead

Symptom: one stage took 14 CPU seconds for 413,551 rows, more than all others together, and took far longer when one network had many programmes.
Evidence: the next start was the minimum over all later instants of the network, a window frame that Spark works out anew for every row, so time grew with the square of a network's instants.
Fix: the next start is the next instant at which something starts, read with lead and ignoring instants that have only ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 416 -> 216 s, shuffle 0.67 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 22 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1150 -> 592 s, shuffle 3.28 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 277 -> 271 MB; with hot keys, at 1 GB of input CPU 417 -> 252 s, shuffle 0.67 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -45,7 +45,7 @@ def programme_guide(listings: DataFrame) -> DataFrame:
         "network_id", "at",
         (F.sum("starts").over(in_order) - F.col("starts")).alias("started_before"),
         F.sum("ends").over(in_order).alias("ended_by"),
-        F.min(F.when(F.col("starts") > 0, F.col("at"))).over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("next_start"),
+        F.expr("lead(if(starts > 0, at, null)) ignore nulls").over(in_order).alias("next_start"),
     )
     at_start = totals.select("network_id", F.col("at").alias("starts_at"), "ended_by", "next_start")
     at_end = totals.select("network_id", F.col("at").alias("ends_at"), "started_before")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from support import assert_same_rows, oracle_rows
 
 from reelhouse.operators import programme_guide as pg
@@ -75,6 +76,26 @@ def test_guide_of_back_to_back_repeated_and_moved_programmes(spark):
     assert found == {1: (15, 1), 2: (None, 1), 3: (30, 2), 4: (None, 0)}
 
 
+def test_guide_of_programmes_that_share_starts_or_lack_a_name_or_network(spark):
+    at = "2026-01-04T{}:00+00:00".format
+    rows = [
+        _listing(1, at("20:00"), runtime=90), _listing(2, at("20:00"), runtime=90), _listing(3, at("20:10"), runtime=10), _listing(4, at("20:30"), runtime=10),
+        _listing(5, at("22:00"), runtime=1)[:-1] + ((7, None, (1,)),), _listing(6, at("22:00"), network=None), _listing(7, at("21:00"), network=2), _listing(None, at("23:00")),
+    ]
+    listings = pg.current_listings(spark.createDataFrame(rows, LISTING))
+    guide = pg.programme_guide(listings).withColumn("next_start", F.date_format("next_start", "HH:mm"))
+    found = {r.id: (r.show_name, r.next_start, r.clashes) for r in guide.collect()}
+    assert found == {
+        1: ("S", "20:10", 3), 2: ("S", "20:10", 3), 3: ("S", "20:30", 2), 4: ("S", "22:00", 2), 5: (None, "23:00", 0), 7: ("S", None, 0), None: ("S", None, 0),
+    }
+    assert pg.programme_guide(listings.where("false")).count() == 0
+
+
+def test_guide_does_not_read_on_to_the_last_start_for_every_listing(spark):
+    listings = pg.current_listings(spark.createDataFrame([_listing(1, "2026-01-04T20:00:00+00:00")], LISTING))
+    assert "unboundedfollowing" not in pg.programme_guide(listings)._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_gaps_of_a_season_with_a_very_large_number(spark):
     rows = [_listing(i, None, number=n) for i, n in enumerate([2, 3, 7, 7, None, 0, 10**12])]
     found = [(r.first_missing, r.last_missing, r.n_missing) for r in pg.missing_episodes(spark.createDataFrame(rows, LISTING)).collect()]
