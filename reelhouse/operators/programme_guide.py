programme_guide: shuffle each network's instants once

Symptom: the guide wrote and read 82 MB of shuffle for a 69 MB schedule.
Evidence: the running totals were looked up twice, for starts and for ends, and because the two look-ups used different columns Spark built and shuffled all instants for each; every instant also went to both joins, though only starts match one and only ends the other.
Fix: both look-ups share one shuffle of the instants by network, each join gets only the instants that can match, and listings take on the narrower look-up first. Nothing is broadcast that was not before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 416 -> 216 s, shuffle 0.67 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 22 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1150 -> 592 s, shuffle 3.28 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 64 -> 9 s, peak JVM execution memory of a task 277 -> 271 MB; with hot keys, at 1 GB of input CPU 417 -> 252 s, shuffle 0.67 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 21 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -41,15 +41,17 @@ def programme_guide(listings: DataFrame) -> DataFrame:
     )
     instants = changes.groupBy("network_id", "at").agg(F.sum("start").alias("starts"), F.sum("end").alias("ends"))
     in_order = Window.partitionBy("network_id").orderBy("at")
-    totals = instants.select(
-        "network_id", "at",
+    # Dealt out here and not by the windows, which leaves one shuffle for both tables made from the totals.
+    dealt = instants.repartition("network_id").withColumn("start_at", F.when(F.col("starts") > 0, F.col("at")))
+    totals = dealt.select(
+        "network_id", "at", "start_at", "ends",
         (F.sum("starts").over(in_order) - F.col("starts")).alias("started_before"),
         F.sum("ends").over(in_order).alias("ended_by"),
-        F.expr("lead(if(starts > 0, at, null)) ignore nulls").over(in_order).alias("next_start"),
+        F.expr("lead(start_at) ignore nulls").over(in_order).alias("next_start"),
     )
-    at_start = totals.select("network_id", F.col("at").alias("starts_at"), "ended_by", "next_start")
-    at_end = totals.select("network_id", F.col("at").alias("ends_at"), "started_before")
-    return usable.join(at_start, ["network_id", "starts_at"]).join(at_end, ["network_id", "ends_at"]).select(
+    at_start = totals.where("start_at is not null").select("network_id", F.col("start_at").alias("starts_at"), "ended_by", "next_start")
+    at_end = totals.where("ends > 0").select("network_id", F.col("at").alias("ends_at"), "started_before")
+    return usable.join(at_end, ["network_id", "ends_at"]).join(at_start, ["network_id", "starts_at"]).select(
         "id", "network_id", "show_name", "starts_at", "ends_at", "next_start", (F.col("started_before") - F.col("ended_by") - 1).alias("clashes")
     )
 

@@ -96,6 +96,18 @@ def test_guide_does_not_read_on_to_the_last_start_for_every_listing(spark):
     assert "unboundedfollowing" not in pg.programme_guide(listings)._jdf.queryExecution().optimizedPlan().toString().lower()
 
 
+def test_guide_deals_out_a_networks_instants_once(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        listings = pg.current_listings(spark.createDataFrame([_listing(1, "2026-01-04T20:00:00+00:00")], LISTING))
+        plan = pg.programme_guide(listings)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    by_network = re.findall(r"(Reused)?Exchange[^\n]*hashpartitioning\(network_id#\d+L, \d+\)", plan)
+    assert sorted(by_network) == ["", "Reused"]
+
+
 def test_gaps_of_a_season_with_a_very_large_number(spark):
     rows = [_listing(i, None, number=n) for i, n in enumerate([2, 3, 7, 7, None, 0, 10**12])]
     found = [(r.first_missing, r.last_missing, r.n_missing) for r in pg.missing_episodes(spark.createDataFrame(rows, LISTING)).collect()]
